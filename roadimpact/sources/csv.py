@@ -20,8 +20,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": _TS_FORMAT,
     "timestampFormat": _TS_FORMAT,
     "nanValue": "NaN",
@@ -29,7 +27,13 @@ CSV_OPTIONS = {
     "negativeInf": "-Infinity",
 }
 
-_READ_ONLY = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+# A null is written as an empty unquoted field and an empty string as "".  The
+# reader turns an unquoted empty field into its nullValue and a quoted one into
+# its emptyValue, then maps text equal to nullValue to null; a NUL character
+# as the reader's nullValue therefore keeps the two apart.
+_WRITE_ONLY = {"nullValue": "", "emptyValue": '""'}
+_READ_ONLY = {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST",
+              "enforceSchema": "false"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -39,7 +43,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     outputs that a person or another tool reads.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).options(**_WRITE_ONLY).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -10,9 +10,10 @@ winner is a maximum, which is associative, commutative and idempotent,
   partition with the same rows and changes nothing,
 * late batches simply win where their rows are later.
 
-Rows are also partitioned by ``day`` (of a chosen time column), so a reader
-interested in some days prunes the rest of the log.  ``compact`` rewrites the
-current rows into a fresh log when the log grows long.
+Each batch is written by one task per batch and sorted by a chosen time
+column, so Parquet row-group statistics let a reader interested in some days
+skip the rest of the log.  ``compact`` rewrites the current rows into a fresh
+log when the log grows long.
 """
 
 from __future__ import annotations
@@ -49,13 +50,19 @@ class KeyedLog:
         """Merge several batches at once, ``batch_col`` naming each row's batch."""
         reduced = self._reduce(rows.select(*self.columns, F.col(batch_col).cast("string").alias("batch")),
                                ["batch"])
-        (reduced.withColumn("day", F.date_format(F.col(self.day_of), "yyyy-MM-dd"))
-         .write.mode("overwrite").partitionBy("day", "batch").parquet(self.path))
+        (reduced.repartition("batch").sortWithinPartitions("batch", self.day_of)
+         .write.mode("overwrite").partitionBy("batch").parquet(self.path))
 
     def log(self, days: list[str] | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path)
         if days is not None:
-            df = df.filter(F.col("day").cast("string").isin(list(days)))
+            t = F.col(self.day_of)
+            cond = None
+            for d in sorted(set(days)):
+                lo = F.to_timestamp_ntz(F.lit(f"{d} 00:00:00"))
+                one = (t >= lo) & (t < F.timestamp_add("DAY", F.lit(1), lo))
+                cond = one if cond is None else (cond | one)
+            df = df.filter(cond if cond is not None else F.lit(False))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def current(self, days: list[str] | None = None) -> DataFrame:
