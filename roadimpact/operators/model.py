@@ -2,23 +2,35 @@
 
 Categorical attributes get one level per distinct text, null a level of its
 own; numerics are population (text read as a number), distance,
-killed_victims, party_count and collision_severity.  The model is ordinary
-least squares with an intercept and no regularisation, fitted with Spark
-ML's normal-equation solver.
+killed_victims, party_count and collision_severity.  The features are encoded
+by a Spark ML pipeline (indexers, one-hot encoders, assembler).
+
+The model is ordinary least squares with an intercept and no
+regularisation.  Spark ML's normal-equation solver refuses a singular design
+and falls back to an iterative solver whose fitted values are approximate;
+with few crashes and many attribute levels the design often is singular.  So
+the fit accumulates the normal equations X'X and X'y in one distributed
+aggregate over the distinct encoded rows (all rows of a crash share its
+attributes, so there are at most as many as crashes) and solves the small
+(p + 1) x (p + 1) system on the driver with a pseudo-inverse.  The fitted
+values are the exact least-squares projection, unique even where the
+coefficients are not.
 """
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadimpact.functions.numeric import is_finite
-from roadimpact.operators.crashes import distinct_reports
 from roadimpact.functions.timecols import event_time_from_text
+from roadimpact.operators.crashes import distinct_reports
 from roadimpact.schemas import CATEGORICAL_ATTRIBUTES, MODEL_TABLE_ATTRIBUTES, NUMERIC_ATTRIBUTES
 
 # Stand-in text for a missing category, so null is an ordinary level.
@@ -35,17 +47,23 @@ def model_table(window: DataFrame, collisions: DataFrame) -> DataFrame:
             .select("case_id", "sensor_id", "Time", "value", *MODEL_TABLE_ATTRIBUTES, "event_time"))
 
 
+def numeric_features() -> list[str]:
+    return ["population_num"] + NUMERIC_ATTRIBUTES[1:]
+
+
 def usable_training_rows(table: DataFrame) -> DataFrame:
     """Rows with a finite label and every numeric feature present (population parsed)."""
     t = table.withColumn("population_num", F.col("population").try_cast("double"))
     ok = is_finite("value")
-    for c in ["population_num"] + NUMERIC_ATTRIBUTES[1:]:
+    for c in numeric_features():
         ok = ok & F.col(c).isNotNull()
     return t.filter(ok)
 
 
-def _numeric_columns() -> list[str]:
-    return ["population_num"] + NUMERIC_ATTRIBUTES[1:]
+def with_levels(df: DataFrame, categorical: list[str]) -> DataFrame:
+    for c in categorical:
+        df = df.withColumn(f"{c}_level", F.coalesce(F.col(c).cast("string"), F.lit(NULL_LEVEL)))
+    return df
 
 
 def feature_pipeline(categorical: list[str] | None = None, numeric: list[str] | None = None) -> Pipeline:
@@ -53,15 +71,15 @@ def feature_pipeline(categorical: list[str] | None = None, numeric: list[str] |
 
     Null is mapped to a level of its own before indexing, and each block drops
     its least frequent level, so the blocks and the intercept span the same
-    space as all level indicators without being collinear.
+    space as all level indicators.
     """
     categorical = CATEGORICAL_ATTRIBUTES if categorical is None else categorical
-    numeric = _numeric_columns() if numeric is None else numeric
+    numeric = numeric_features() if numeric is None else numeric
     stages = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=f"{c}_level", outputCol=f"{c}_idx",
-                                    stringOrderType="frequencyDesc", handleInvalid="error"))
     if categorical:
+        stages.append(StringIndexer(inputCols=[f"{c}_level" for c in categorical],
+                                    outputCols=[f"{c}_idx" for c in categorical],
+                                    stringOrderType="frequencyDesc", handleInvalid="error"))
         stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
                                     outputCols=[f"{c}_vec" for c in categorical],
                                     dropLast=True, handleInvalid="error"))
@@ -70,30 +88,95 @@ def feature_pipeline(categorical: list[str] | None = None, numeric: list[str] |
     return Pipeline(stages=stages)
 
 
-def with_levels(df: DataFrame, categorical: list[str] | None = None) -> DataFrame:
-    categorical = CATEGORICAL_ATTRIBUTES if categorical is None else categorical
-    for c in categorical:
-        df = df.withColumn(f"{c}_level", F.coalesce(F.col(c).cast("string"), F.lit(NULL_LEVEL)))
-    return df
+class LeastSquaresFit:
+    """Intercept and coefficients of an OLS fit over an array column of features."""
 
+    def __init__(self, intercept: float, coefficients: list[float], n: int):
+        self.intercept = intercept
+        self.coefficients = coefficients
+        self.n = n
 
-def fit_value_model(train: DataFrame, categorical: list[str] | None = None,
-                    numeric: list[str] | None = None) -> PipelineModel:
-    """Fit features + OLS of ``value`` with an intercept, no regularisation."""
-    lr = LinearRegression(featuresCol="features", labelCol="value", predictionCol="prediction",
-                          regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                          standardization=False, solver="normal")
-    pipe = Pipeline(stages=feature_pipeline(categorical, numeric).getStages() + [lr])
-    return pipe.fit(with_levels(train, categorical))
+    def predict_column(self, features: str = "x") -> Column:
+        out = F.lit(self.intercept)
+        for i, b in enumerate(self.coefficients):
+            if b != 0.0:
+                out = out + F.col(features)[i] * F.lit(b)
+        return out
+
+    def to_json(self) -> str:
+        return json.dumps({"intercept": self.intercept, "coefficients": self.coefficients, "n": self.n})
 
 
-def predict(model: PipelineModel, rows: DataFrame, categorical: list[str] | None = None) -> DataFrame:
-    return model.transform(with_levels(rows, categorical))
+def fit_least_squares(rows: DataFrame, features: str = "x", label: str = "value",
+                      rcond: float = 1e-11) -> LeastSquaresFit:
+    """OLS with intercept of ``label`` on the array column ``features``.
+
+    Rows are first reduced to the distinct feature rows with their count and
+    label sum.  X'X and X'y are then summed from the non-zero entries of each
+    row (one-hot blocks are sparse: one entry per block), keyed by (i, j), so
+    the result is (p + 1)^2 numbers whatever the row count.  The system is
+    Jacobi-scaled and solved with a pseudo-inverse: the minimum-norm solution
+    when the design is singular.
+    """
+    first = rows.select(F.size(features).alias("p")).first()
+    if first is None:
+        raise ValueError("no rows to fit")
+    p = int(first["p"])
+    grouped = rows.groupBy(features).agg(F.count(F.lit(1)).cast("double").alias("n"),
+                                         F.sum(label).alias("sy"))
+    with_one = grouped.select(F.concat(F.array(F.lit(1.0)), F.col(features)).alias("z"), "n", "sy")
+    left = (with_one.select(F.posexplode("z").alias("i", "vi"), "z", "n", "sy")
+            .filter(F.col("vi") != 0.0))
+    xty = left.groupBy("i").agg(F.sum(F.col("vi") * F.col("sy")).alias("b"))
+    pairs = (left.select("i", "vi", "n", F.posexplode("z").alias("j", "vj"))
+             .filter((F.col("vj") != 0.0) & (F.col("j") >= F.col("i"))))
+    xtx = pairs.groupBy("i", "j").agg(F.sum(F.col("n") * F.col("vi") * F.col("vj")).alias("g"))
+    gram = np.zeros((p + 1, p + 1))
+    rhs = np.zeros(p + 1)
+    for r in xtx.collect():
+        gram[r["i"], r["j"]] = gram[r["j"], r["i"]] = r["g"]
+    for r in xty.collect():
+        rhs[r["i"]] = r["b"]
+    diag = np.diag(gram)
+    scale = np.where(diag > 0, 1.0 / np.sqrt(np.where(diag > 0, diag, 1.0)), 0.0)
+    scaled = gram * scale[:, None] * scale[None, :]
+    beta = scale * (np.linalg.pinv(scaled, rcond=rcond, hermitian=True) @ (scale * rhs))
+    return LeastSquaresFit(float(beta[0]), [float(b) for b in beta[1:]], int(round(gram[0, 0])))
+
+
+class ValueModel:
+    """The fitted encoding pipeline plus the least-squares fit on its vectors."""
+
+    def __init__(self, encoder: PipelineModel, fit: LeastSquaresFit, categorical: list[str]):
+        self.encoder = encoder
+        self.fit = fit
+        self.categorical = categorical
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        encoded = self.encoder.transform(with_levels(rows, self.categorical))
+        with_x = encoded.withColumn("x", vector_to_array("features"))
+        return with_x.withColumn("prediction", self.fit.predict_column("x"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the encoder (Spark ML format) and the coefficients (JSON) under ``path``."""
+        self.encoder.write().overwrite().save(f"{path}/encoder")
+        spark.createDataFrame([(self.fit.to_json(), self.categorical)], "fit string, categorical array<string>") \
+            .coalesce(1).write.mode("overwrite").json(f"{path}/fit")
+
+
+def fit_value_model(train: DataFrame, categorical: list[str] | None = None,
+                    numeric: list[str] | None = None) -> ValueModel:
+    """Fit the encoder and the OLS of ``value`` with an intercept, no regularisation."""
+    categorical = CATEGORICAL_ATTRIBUTES if categorical is None else categorical
+    leveled = with_levels(train, categorical)
+    encoder = feature_pipeline(categorical, numeric).fit(leveled)
+    x = encoder.transform(leveled).select(vector_to_array("features").alias("x"), "value")
+    return ValueModel(encoder, fit_least_squares(x, "x", "value"), categorical)
 
 
 def feature_vectors(table: DataFrame) -> DataFrame:
     """The model's feature vectors of the usable rows, as arrays, with the label."""
-    train = with_levels(usable_training_rows(table))
+    train = with_levels(usable_training_rows(table), CATEGORICAL_ATTRIBUTES)
     fitted = feature_pipeline().fit(train)
     return (fitted.transform(train)
             .select("case_id", "sensor_id", "Time", vector_to_array("features").alias("features"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadimpact.operators import model
 from roadimpact.plans import inputs
-from roadimpact.session import new_work_dir
+from roadimpact.session import checkpoint_root, new_work_dir
 
 
 def ml_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +26,15 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str, categorical=None, numeric=None, save: bool = True):
+    checkpoint_root(spark)
     table = ml_table_build(spark, data_dir)
-    train = model.usable_training_rows(table)
+    # The fit makes several passes (level counts, normal equations, fitted
+    # values); cut the lineage once so they read the training rows instead of
+    # recomputing the windows.
+    train = model.usable_training_rows(table).checkpoint(eager=True)
     fitted = model.fit_value_model(train, categorical, numeric)
     if save:
-        fitted.write().overwrite().save(f"{new_work_dir(spark, 'value-model')}/model")
+        fitted.save(spark, f"{new_work_dir(spark, 'value-model')}/model")
     return train, fitted
 
 
@@ -43,7 +47,7 @@ def left_out_rows(spark: SparkSession, data_dir: str) -> int:
 def value_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS of window traffic on crash attributes; the fitted value of every training row."""
     train, fitted = _fit(spark, data_dir)
-    return model.predict(fitted, train).select("case_id", "sensor_id", "Time", "value", "prediction")
+    return fitted.transform(train).select("case_id", "sensor_id", "Time", "value", "prediction")
 
 
 def value_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +58,9 @@ def value_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_regression_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS of window traffic on the five numeric attributes, with its coefficients and R2."""
     train, fitted = _fit(spark, data_dir, categorical=[], save=False)
-    lr = fitted.stages[-1]
-    coef = [float(c) for c in lr.coefficients]
-    metrics = model.regression_metrics(model.predict(fitted, train, categorical=[]))
+    coef = fitted.fit.coefficients
+    metrics = model.regression_metrics(fitted.transform(train))
     names = ["coef_population", "coef_distance", "coef_killed_victims", "coef_party_count",
              "coef_collision_severity"]
-    return metrics.select("n", F.lit(float(lr.intercept)).alias("intercept"),
+    return metrics.select("n", F.lit(fitted.fit.intercept).alias("intercept"),
                           *[F.lit(c).alias(nm) for c, nm in zip(coef, names)], "r2")
