@@ -35,9 +35,16 @@ def crash_window(pairs: DataFrame, events: DataFrame, series: DataFrame,
     same width, as ``five_minute_flow(keep_bucket=True)`` gives).  Both ends of
     the window are included.
     """
+    return crash_window_from_events(pair_events(pairs, events), series, before_s, after_s, bucket_seconds)
+
+
+def crash_window_from_events(pair_evts: DataFrame, series: DataFrame,
+                             before_s: int = WINDOW_BEFORE_S, after_s: int = WINDOW_AFTER_S,
+                             bucket_seconds: int = FEED_BUCKET_SECONDS) -> DataFrame:
+    """Window rows of (case_id, sensor_id, event_time) pairs of usable crashes."""
     if "bucket" not in series.columns:
         series = series.withColumn("bucket", time_bucket("Time", bucket_seconds))
-    ev = (pair_events(pairs, events)
+    ev = (pair_evts
           .withColumn("lo", add_seconds("event_time", -before_s))
           .withColumn("hi", add_seconds("event_time", after_s)))
     ev = ev.withColumn("bucket", F.explode(F.sequence(time_bucket("lo", bucket_seconds),

@@ -1,6 +1,8 @@
 """Every job by name, for command-line runs and tests."""
 
 from roadimpact.plans import crash_jobs, feed_jobs, impact_jobs, model_jobs, panel_jobs, study_jobs
+from roadimpact.streaming import crashes as crash_streams
+from roadimpact.streaming import feed as feed_streams
 
 JOBS = {
     "crash_events": crash_jobs.crash_events,
@@ -58,4 +60,9 @@ JOBS = {
     "half_year_key": panel_jobs.half_year_key,
     "panel_index_split": panel_jobs.panel_index_split,
     "crash_window_panel": panel_jobs.crash_window_panel,
+    "readings_stream_ingest": feed_streams.readings_stream_ingest,
+    "stream_5min_flow": feed_streams.stream_5min_flow,
+    "stream_crash_windows": feed_streams.stream_crash_windows,
+    "stream_impact_delta": feed_streams.stream_impact_delta,
+    "stream_crash_match": crash_streams.stream_crash_match,
 }

@@ -384,4 +384,9 @@ def sql_by_query() -> dict[str, str]:
         "half_year_key": HALF_YEAR_KEY_SQL,
         "panel_index_split": PANEL_INDEX_SPLIT_SQL,
         "crash_window_panel": CRASH_WINDOW_PANEL_SQL,
+        "readings_stream_ingest": CURATED_READINGS_SQL,
+        "stream_5min_flow": READINGS_5MIN_SQL,
+        "stream_crash_windows": CRASH_WINDOW_SQL,
+        "stream_impact_delta": IMPACT_DELTA_SQL,
+        "stream_crash_match": CRASH_SENSOR_MATCH_SQL,
     }

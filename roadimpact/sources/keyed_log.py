@@ -51,7 +51,8 @@ class KeyedLog:
         reduced = self._reduce(rows.select(*self.columns, F.col(batch_col).cast("string").alias("batch")),
                                ["batch"])
         (reduced.repartition("batch").sortWithinPartitions("batch", self.day_of)
-         .write.mode("overwrite").partitionBy("batch").parquet(self.path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(self.path))
 
     def log(self, days: list[str] | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path)
