@@ -3,15 +3,20 @@
 The raw feed holds exact copies and later re-deliveries.  The curated table
 keeps, per (sensor_id, ts), the row with the latest ``ingested_at``; ties go
 to the greatest flow, then occupancy, then speed, with null lowest and NaN
-above every number.  That is exactly Spark's ordering of a struct of those
-fields, so the winner is ``max(struct(...))`` -- an associative, commutative
-choice, which is why merging deliveries in any order or grouping, or merging
-the same delivery twice, gives the same table.
+above every number.  That is Spark's descending order with nulls last, and
+the pick is the maximum of a total order -- associative, commutative and
+idempotent -- which is why merging deliveries in any order or grouping, or
+merging the same delivery twice, gives the same table.
+
+The pick is ``row_number() == 1`` over (sensor_id, ts).  Spark plans it with
+a partial group limit before the shuffle, so each map task already keeps one
+row per key: a key delivered millions of times is cut down on the map side
+and never lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadimpact.functions.numeric import is_finite, is_nonfinite
@@ -25,16 +30,22 @@ READING_COLUMNS = ["sensor_id", "ts", "flow", "occupancy", "speed", "ingested_at
 FEED_BUCKET_SECONDS = 6 * 3600
 
 
-def winner_struct() -> Column:
-    """Ordering key of competing rows for one (sensor_id, ts); the max wins."""
-    return F.struct("ingested_at", "flow", "occupancy", "speed")
+def winner_order() -> list[Column]:
+    """Order of competing rows for one (sensor_id, ts); the first one wins."""
+    return [F.col(c).desc_nulls_last() for c in ("ingested_at", "flow", "occupancy", "speed")]
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """The first row of each key group under ``order`` (a group-limited row_number)."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", rank).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def keep_latest(raw: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """One row per (sensor_id, ts): the latest delivery, ties by the values."""
     keys = ["sensor_id", "ts"] + list(extra_keys or [])
-    return (raw.groupBy(*keys).agg(F.max(winner_struct()).alias("w"))
-            .select(*keys, "w.flow", "w.occupancy", "w.speed", "w.ingested_at"))
+    return first_per_key(raw, keys, winner_order()).select(
+        *keys, "flow", "occupancy", "speed", "ingested_at")
 
 
 def curate_readings(raw: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def publish_crash_events(spark: SparkSession, data_dir: str, out_dir: str) -> di
     from roadimpact.sources.keyed_log import KeyedLog
     collisions = load(spark, data_dir)["collisions"]
     store = KeyedLog(spark, f"{out_dir}/crash_events", schemas.CRASH_EVENTS, ["case_id"],
-                     lambda: F.struct("event_time", "latitude", "longitude", "direction"), "event_time")
+                     lambda: [F.col(c).desc_nulls_last() for c in ("event_time", "latitude", "longitude", "direction")],
+                     "event_time")
     store.merge(crashes.crash_events(collisions), "full")
     crashes.crash_quarantine(collisions).write.mode("overwrite").parquet(f"{out_dir}/crash_quarantine")
     return {"crash_events": store.path, "crash_quarantine": f"{out_dir}/crash_quarantine"}

@@ -16,7 +16,7 @@ from roadimpact.sources.parts import read_parts
 def readings_store(spark: SparkSession, path: str) -> KeyedLog:
     """The curated readings table, keyed by (sensor_id, ts), stored as a merge log."""
     return KeyedLog(spark, path, schemas.DETECTOR_READINGS, ["sensor_id", "ts"],
-                    readings.winner_struct, "ts")
+                    readings.winner_order, "ts")
 
 
 def curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,21 @@
 
 Without a table format that supports MERGE, an upsert is stored as a log:
 each batch is reduced to its winning row per key and written to its own
-partition ``batch=<key>``; reading reduces the whole log again.  Because the
-winner is a maximum, which is associative, commutative and idempotent,
+partition ``batch=<key>``; reading reduces the whole log again.  The winner
+is the first row under a total order (the given order, then every other
+column descending), i.e. a maximum, which is associative, commutative and
+idempotent, so
 
 * merging batches in any order gives the same table,
 * re-merging a batch (a retried or restarted job) rewrites the same
   partition with the same rows and changes nothing,
 * late batches simply win where their rows are later.
 
-Each batch is written by one task per batch and sorted by a chosen time
-column, so Parquet row-group statistics let a reader interested in some days
-skip the rest of the log.  ``compact`` rewrites the current rows into a fresh
+Batches are range partitioned on (batch, time column) before the write, so a
+small batch is one file while a batch holding a large share of the rows is
+split over several writers; each file is sorted by the time column, so
+Parquet row-group statistics let a reader interested in some days skip the
+rest of the log.  ``compact`` rewrites the current rows into a fresh
 log when the log grows long.
 """
 
@@ -20,27 +24,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 class KeyedLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
-                 winner: Callable[[], Column], day_of: str):
+                 order: Callable[[], list[Column]], day_of: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
-        self.winner = winner
+        self.order = order
         self.day_of = day_of
         self.columns = [f.name for f in schema.fields]
 
     def _reduce(self, df: DataFrame, extra: list[str]) -> DataFrame:
         others = [c for c in self.columns if c not in self.keys]
-        packed = F.struct(self.winner().alias("_order"), F.struct(*others).alias("_row"))
-        return (df.groupBy(*self.keys, *extra).agg(F.max(packed).alias("_w"))
-                .select(*self.keys, *extra, *[F.col(f"_w._row.{c}").alias(c) for c in others]))
+        order = self.order() + [F.col(c).desc_nulls_last() for c in others]
+        rank = F.row_number().over(Window.partitionBy(*self.keys, *extra).orderBy(*order))
+        return (df.withColumn("_rank", rank).filter(F.col("_rank") == 1)
+                .select(*self.keys, *extra, *others))
 
     def merge(self, batch: DataFrame, batch_key: str) -> None:
         """Merge one batch; re-merging the same batch under the same key changes nothing."""
@@ -50,7 +55,7 @@ class KeyedLog:
         """Merge several batches at once, ``batch_col`` naming each row's batch."""
         reduced = self._reduce(rows.select(*self.columns, F.col(batch_col).cast("string").alias("batch")),
                                ["batch"])
-        (reduced.repartition("batch").sortWithinPartitions("batch", self.day_of)
+        (reduced.repartitionByRange("batch", self.day_of).sortWithinPartitions("batch", self.day_of)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path))
 
@@ -72,6 +77,6 @@ class KeyedLog:
 
     def compact(self, new_path: str) -> "KeyedLog":
         """Write the current rows as a single-batch log at ``new_path`` and return it."""
-        fresh = KeyedLog(self.spark, new_path, self.schema, self.keys, self.winner, self.day_of)
+        fresh = KeyedLog(self.spark, new_path, self.schema, self.keys, self.order, self.day_of)
         fresh.merge(self.current(), "compacted")
         return fresh
