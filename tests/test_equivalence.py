@@ -178,3 +178,29 @@ def test_t_pvalue_matches_numeric_integration():
         ref = 2 * np.trapezoid(pdf, xs)
         assert t_two_sided_p(r, n) == pytest.approx(ref, rel=1e-4, abs=1e-9)
     assert t_two_sided_p(1.0, 10) == 0.0 and t_two_sided_p(0.3, 2) is None and t_two_sided_p(None, 9) is None
+
+
+def test_average_ranks_equal_sorted_positions(spark):
+    # Many ties, a dominant value, a NaN and several range partitions.
+    rng = np.random.default_rng(11)
+    values = [float(v) for v in rng.integers(0, 12, 500)] + [3.0] * 400 + [float("nan"), 0.5]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, x double").repartition(7)
+    got = {r.id: r.rx for r in study.average_ranks(df, "x", "rx").collect()}
+    order = sorted(range(len(values)), key=lambda i: (math.isnan(values[i]), values[i]))
+    pos: dict[float, list[int]] = {}
+    for p, i in enumerate(order, start=1):
+        pos.setdefault("nan" if math.isnan(values[i]) else values[i], []).append(p)
+    for i, v in enumerate(values):
+        ps = pos["nan" if math.isnan(v) else v]
+        assert got[i] == pytest.approx(sum(ps) / len(ps))
+
+
+def test_running_total_equals_prefix_sums(spark):
+    rng = np.random.default_rng(5)
+    rows = [(int(k), int(c)) for k, c in zip(rng.permutation(3000), rng.integers(1, 9, 3000))]
+    df = spark.createDataFrame(rows, "k long, c long").repartition(5)
+    got = {r.k: r.upto for r in ordering.running_total(df, [F.col("k").asc()], "c", "upto").collect()}
+    total = 0
+    for k, c in sorted(rows):
+        total += c
+        assert got[k] == total
