@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadimpact.functions.numeric import is_finite
@@ -132,3 +132,35 @@ def impact_by_condition(impact: DataFrame, conditions: DataFrame) -> DataFrame:
             .groupBy("weather_1", "lighting")
             .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg(delta).alias("mean_delta"),
                  F.count("ttr_minutes").alias("n_recovered"), F.avg("ttr_minutes").alias("mean_ttr")))
+
+
+# Upper edges, in metres, of the distance bands of impact_by_distance.
+DISTANCE_BAND_EDGES_M = (100.0, 250.0, 500.0)
+
+
+def distance_band(distance, edges: tuple[float, ...] = DISTANCE_BAND_EDGES_M) -> Column:
+    """Band label of a distance: "0-100 m", "100-250 m", ..., beyond the last edge "over 500 m"."""
+    d = F.col(distance) if isinstance(distance, str) else distance
+    lows = (0.0,) + tuple(edges[:-1])
+    label = F.lit(f"over {edges[-1]:g} m")
+    for lo, hi in reversed(list(zip(lows, edges))):
+        label = F.when(d <= F.lit(hi), F.lit(f"{lo:g}-{hi:g} m")).otherwise(label)
+    return F.when(d.isNotNull(), label)
+
+
+def impact_by_distance(impact: DataFrame, pairs: DataFrame,
+                       edges: tuple[float, ...] = DISTANCE_BAND_EDGES_M) -> DataFrame:
+    """Delta and recovery summary per band of the sensor's distance from its crash.
+
+    Shows how the effect of a crash fades with distance upstream.  Pairs are
+    those with rows before and after the crash, as in impact_delta.
+    """
+    delta = F.col("post_mean") - F.col("pre_mean")
+    dist = pairs.select("case_id", F.col("ID").alias("sensor_id"), "distance_m")
+    return (impact.filter((F.col("n_pre") > 0) & (F.col("n_post") > 0))
+            .join(dist, ["case_id", "sensor_id"])
+            .groupBy(distance_band("distance_m", edges).alias("distance_band"))
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("distance_m").alias("mean_distance_m"),
+                 F.avg(delta).alias("mean_delta"), F.count("ttr_minutes").alias("n_recovered"),
+                 F.avg("ttr_minutes").alias("mean_ttr")))
+

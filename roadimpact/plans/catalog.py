@@ -36,6 +36,7 @@ JOBS = {
     "recovery_quantiles": impact_jobs.recovery_quantiles,
     "sensor_impact_summary": impact_jobs.sensor_impact_summary,
     "impact_by_condition": impact_jobs.impact_by_condition,
+    "impact_by_distance": impact_jobs.impact_by_distance,
     "asof_check": impact_jobs.asof_check,
     "corr_input": study_jobs.corr_input,
     "corr_input_approx": study_jobs.corr_input_approx,

@@ -85,6 +85,11 @@ def impact_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.impact_by_condition(inputs.pair_impact(spark, data_dir), conditions)
 
 
+def impact_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impact and recovery by band of the sensor's distance upstream of the crash."""
+    return impact.impact_by_distance(inputs.pair_impact(spark, data_dir), inputs.matched_pairs(spark, data_dir))
+
+
 def asof_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matched pair: last reading before and first after the crash over the whole history."""
     t = inputs.load(spark, data_dir)

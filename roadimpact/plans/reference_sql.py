@@ -221,6 +221,15 @@ FROM delta d LEFT JOIN recovery r USING (case_id, sensor_id)
 JOIN (SELECT DISTINCT ON (case_id) case_id, weather_1, lighting FROM collisions) c USING (case_id)
 GROUP BY 1, 2"""
 
+IMPACT_BY_DISTANCE_SQL = ALIGNED_CHAIN + """
+SELECT CASE WHEN p.distance_m <= 100 THEN '0-100 m' WHEN p.distance_m <= 250 THEN '100-250 m'
+            WHEN p.distance_m <= 500 THEN '250-500 m' ELSE 'over 500 m' END AS distance_band,
+       count(*) AS n_pairs, avg(p.distance_m) AS mean_distance_m, avg(d.delta_value) AS mean_delta,
+       count(r.ttr_minutes) AS n_recovered, avg(r.ttr_minutes) AS mean_ttr
+FROM delta d LEFT JOIN recovery r USING (case_id, sensor_id)
+JOIN pairs p ON p.case_id = d.case_id AND p.ID = d.sensor_id
+GROUP BY 1"""
+
 ASOF_CHECK_SQL = "WITH" + CURATED_CTE + "," + EVENTS_CTE + "," + PAIRS_CTE + """,
 pe AS (SELECT p.case_id, p.ID AS sensor_id, e.event_time FROM pairs p LEFT JOIN events e USING (case_id)),
 b AS (SELECT pe.case_id, pe.sensor_id, max(g."Time") AS time_before, arg_max(g.value, g."Time") AS value_before
@@ -368,6 +377,7 @@ def sql_by_query() -> dict[str, str]:
         "recovery_histogram": RECOVERY_HISTOGRAM_SQL,
         "sensor_impact_summary": SENSOR_IMPACT_SUMMARY_SQL,
         "impact_by_condition": IMPACT_BY_CONDITION_SQL,
+        "impact_by_distance": IMPACT_BY_DISTANCE_SQL,
         "asof_check": ASOF_CHECK_SQL,
         "corr_input": CORR_INPUT_SQL,
         "pearson_corr": PEARSON_CORR_SQL,

@@ -221,3 +221,11 @@ def test_latest_delivery_wins_with_value_ties(spark):
         "sensor_id long, ts timestamp_ntz, flow double, occupancy double, speed double, ingested_at timestamp_ntz")
     got = {r.sensor_id: r for r in readings.curate_readings(raw).collect()}
     assert got[1].flow == 7.0 and got[2].occupancy == 0.2 and math.isnan(got[3].flow)
+
+
+def test_distance_band_edges_are_closed_above(spark):
+    rows = [(0.0,), (100.0,), (100.0001,), (250.0,), (499.9,), (500.0,), (600.0,), (None,)]
+    df = spark.createDataFrame(rows, "d double")
+    got = [r.band for r in df.select(impact.distance_band("d").alias("band")).collect()]
+    assert got == ["0-100 m", "0-100 m", "100-250 m", "100-250 m", "250-500 m", "250-500 m",
+                   "over 500 m", None]
