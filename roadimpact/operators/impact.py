@@ -164,3 +164,17 @@ def impact_by_distance(impact: DataFrame, pairs: DataFrame,
                  F.avg(delta).alias("mean_delta"), F.count("ttr_minutes").alias("n_recovered"),
                  F.avg("ttr_minutes").alias("mean_ttr")))
 
+
+def impact_by_severity(impact: DataFrame, severity: DataFrame) -> DataFrame:
+    """Delta and recovery summary per collision_severity of the crashes, null a group of its own.
+
+    Asks whether worse crashes cost more traffic and take longer to clear.
+    """
+    delta = F.col("post_mean") - F.col("pre_mean")
+    return (impact.filter((F.col("n_pre") > 0) & (F.col("n_post") > 0))
+            .join(severity.select("case_id", "collision_severity", "party_count"), "case_id")
+            .groupBy("collision_severity")
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.countDistinct("case_id").alias("n_cases"),
+                 F.avg("party_count").alias("mean_party_count"), F.avg(delta).alias("mean_delta"),
+                 F.count("ttr_minutes").alias("n_recovered"), F.avg("ttr_minutes").alias("mean_ttr")))
+

@@ -90,6 +90,13 @@ def impact_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.impact_by_distance(inputs.pair_impact(spark, data_dir), inputs.matched_pairs(spark, data_dir))
 
 
+def impact_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impact and recovery by collision severity of the crash."""
+    t = inputs.load(spark, data_dir)
+    severity = crashes.case_attributes(t["collisions"], ["collision_severity", "party_count"])
+    return impact.impact_by_severity(inputs.pair_impact(spark, data_dir), severity)
+
+
 def asof_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matched pair: last reading before and first after the crash over the whole history."""
     t = inputs.load(spark, data_dir)
