@@ -22,7 +22,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,26 +66,33 @@ def with_levels(df: DataFrame, categorical: list[str]) -> DataFrame:
     return df
 
 
-def feature_pipeline(categorical: list[str] | None = None, numeric: list[str] | None = None) -> Pipeline:
-    """Indexers, one-hot encoders and the assembler.
+def fit_encoder(leveled: DataFrame, categorical: list[str] | None = None,
+                numeric: list[str] | None = None) -> PipelineModel:
+    """Fitted indexers, one-hot encoders and the assembler.
 
     Null is mapped to a level of its own before indexing, and each block drops
     its least frequent level, so the blocks and the intercept span the same
-    space as all level indicators.
+    space as all level indicators.  A column with a single level therefore
+    has an empty block (it is constant, the intercept covers it) and is left
+    out of the encoder, which would refuse it.
     """
     categorical = CATEGORICAL_ATTRIBUTES if categorical is None else categorical
     numeric = numeric_features() if numeric is None else numeric
-    stages = []
+    stages: list = []
+    varying: list[str] = []
     if categorical:
-        stages.append(StringIndexer(inputCols=[f"{c}_level" for c in categorical],
-                                    outputCols=[f"{c}_idx" for c in categorical],
-                                    stringOrderType="frequencyDesc", handleInvalid="error"))
-        stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
-                                    outputCols=[f"{c}_vec" for c in categorical],
-                                    dropLast=True, handleInvalid="error"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric,
+        indexer = StringIndexer(inputCols=[f"{c}_level" for c in categorical],
+                                outputCols=[f"{c}_idx" for c in categorical],
+                                stringOrderType="frequencyDesc", handleInvalid="error").fit(leveled)
+        stages.append(indexer)
+        varying = [c for c, labels in zip(categorical, indexer.labelsArray) if len(labels) >= 2]
+        if varying:
+            stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in varying],
+                                        outputCols=[f"{c}_vec" for c in varying],
+                                        dropLast=True, handleInvalid="error").fit(indexer.transform(leveled)))
+    stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in varying] + numeric,
                                   outputCol="features", handleInvalid="error"))
-    return Pipeline(stages=stages)
+    return PipelineModel(stages)
 
 
 class LeastSquaresFit:
@@ -169,7 +176,7 @@ def fit_value_model(train: DataFrame, categorical: list[str] | None = None,
     """Fit the encoder and the OLS of ``value`` with an intercept, no regularisation."""
     categorical = CATEGORICAL_ATTRIBUTES if categorical is None else categorical
     leveled = with_levels(train, categorical)
-    encoder = feature_pipeline(categorical, numeric).fit(leveled)
+    encoder = fit_encoder(leveled, categorical, numeric)
     x = encoder.transform(leveled).select(vector_to_array("features").alias("x"), "value")
     return ValueModel(encoder, fit_least_squares(x, "x", "value"), categorical)
 
@@ -177,7 +184,7 @@ def fit_value_model(train: DataFrame, categorical: list[str] | None = None,
 def feature_vectors(table: DataFrame) -> DataFrame:
     """The model's feature vectors of the usable rows, as arrays, with the label."""
     train = with_levels(usable_training_rows(table), CATEGORICAL_ATTRIBUTES)
-    fitted = feature_pipeline().fit(train)
+    fitted = fit_encoder(train)
     return (fitted.transform(train)
             .select("case_id", "sensor_id", "Time", vector_to_array("features").alias("features"),
                     F.col("value").alias("label")))

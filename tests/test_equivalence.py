@@ -168,6 +168,17 @@ def test_single_category_predicts_level_mean(spark):
     assert got == [("", 8.0), ("", 8.0), ("a", 2.0), ("a", 2.0), ("b", 10.0)]
 
 
+def test_constant_category_is_left_out_of_the_fit(spark):
+    # road_surface has one level only: its block is empty and the fit equals the fit without it.
+    rows = [("a", "dry", 1.0), ("a", "dry", 3.0), ("b", "dry", 10.0), (None, "dry", 7.0), (None, "dry", 9.0)]
+    df = spark.createDataFrame(rows, "weather_1 string, road_surface string, value double")
+    both = model.fit_value_model(df, categorical=["weather_1", "road_surface"], numeric=[])
+    one = model.fit_value_model(df, categorical=["weather_1"], numeric=[])
+    got = sorted((r.weather_1 or "", round(r.prediction, 9)) for r in both.transform(df).collect())
+    want = sorted((r.weather_1 or "", round(r.prediction, 9)) for r in one.transform(df).collect())
+    assert got == want == [("", 8.0), ("", 8.0), ("a", 2.0), ("a", 2.0), ("b", 10.0)]
+
+
 def test_t_pvalue_matches_numeric_integration():
     for r, n in [(0.5, 10), (-0.2, 40), (0.9, 5), (0.01, 1000)]:
         df = n - 2
