@@ -178,3 +178,18 @@ def impact_by_severity(impact: DataFrame, severity: DataFrame) -> DataFrame:
                  F.avg("party_count").alias("mean_party_count"), F.avg(delta).alias("mean_delta"),
                  F.count("ttr_minutes").alias("n_recovered"), F.avg("ttr_minutes").alias("mean_ttr")))
 
+
+def impact_by_hour(impact: DataFrame, events: DataFrame) -> DataFrame:
+    """Delta and recovery summary per hour of day (0-23) of the crash time.
+
+    Compares crashes in peak and off-peak traffic.
+    """
+    delta = F.col("post_mean") - F.col("pre_mean")
+    hours = events.select("case_id", F.hour("event_time").alias("crash_hour"))
+    return (impact.filter((F.col("n_pre") > 0) & (F.col("n_post") > 0))
+            .join(hours, "case_id")
+            .groupBy("crash_hour")
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.countDistinct("case_id").alias("n_cases"),
+                 F.avg(delta).alias("mean_delta"), F.count("ttr_minutes").alias("n_recovered"),
+                 F.avg("ttr_minutes").alias("mean_ttr")))
+

@@ -38,6 +38,7 @@ JOBS = {
     "impact_by_condition": impact_jobs.impact_by_condition,
     "impact_by_distance": impact_jobs.impact_by_distance,
     "impact_by_severity": impact_jobs.impact_by_severity,
+    "impact_by_hour": impact_jobs.impact_by_hour,
     "asof_check": impact_jobs.asof_check,
     "corr_input": study_jobs.corr_input,
     "corr_input_approx": study_jobs.corr_input_approx,

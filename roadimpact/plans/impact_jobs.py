@@ -97,6 +97,12 @@ def impact_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.impact_by_severity(inputs.pair_impact(spark, data_dir), severity)
 
 
+def impact_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impact and recovery by hour of day of the crash."""
+    events = crashes.crash_events(inputs.load(spark, data_dir)["collisions"])
+    return impact.impact_by_hour(inputs.pair_impact(spark, data_dir), events)
+
+
 def asof_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matched pair: last reading before and first after the crash over the whole history."""
     t = inputs.load(spark, data_dir)

@@ -238,6 +238,13 @@ FROM delta d LEFT JOIN recovery r USING (case_id, sensor_id)
 JOIN (SELECT DISTINCT ON (case_id) case_id, collision_severity, party_count FROM collisions) c USING (case_id)
 GROUP BY 1"""
 
+IMPACT_BY_HOUR_SQL = ALIGNED_CHAIN + """
+SELECT hour(e.event_time) AS crash_hour, count(*) AS n_pairs, count(DISTINCT d.case_id) AS n_cases,
+       avg(d.delta_value) AS mean_delta, count(r.ttr_minutes) AS n_recovered, avg(r.ttr_minutes) AS mean_ttr
+FROM delta d LEFT JOIN recovery r USING (case_id, sensor_id)
+JOIN events e USING (case_id)
+GROUP BY 1"""
+
 ASOF_CHECK_SQL = "WITH" + CURATED_CTE + "," + EVENTS_CTE + "," + PAIRS_CTE + """,
 pe AS (SELECT p.case_id, p.ID AS sensor_id, e.event_time FROM pairs p LEFT JOIN events e USING (case_id)),
 b AS (SELECT pe.case_id, pe.sensor_id, max(g."Time") AS time_before, arg_max(g.value, g."Time") AS value_before
@@ -387,6 +394,7 @@ def sql_by_query() -> dict[str, str]:
         "impact_by_condition": IMPACT_BY_CONDITION_SQL,
         "impact_by_distance": IMPACT_BY_DISTANCE_SQL,
         "impact_by_severity": IMPACT_BY_SEVERITY_SQL,
+        "impact_by_hour": IMPACT_BY_HOUR_SQL,
         "asof_check": ASOF_CHECK_SQL,
         "corr_input": CORR_INPUT_SQL,
         "pearson_corr": PEARSON_CORR_SQL,
