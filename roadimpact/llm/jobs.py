@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadimpact.llm import language, packing, token_counts
+from roadimpact.llm import language, line_dedup, packing, token_counts
 from roadimpact.llm.text import table, tokenizer_file
 
 
@@ -32,3 +32,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in training sequences of 2048 tokens."""
     docs = table(spark, data_dir, "documents", "doc_id", "text")
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once lines of 40 characters found in 5 documents stay in one."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    kept = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return (line_dedup.drop_shared_lines(docs, min_chars=40, min_docs=5)
+            .select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256")))
