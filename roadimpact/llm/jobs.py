@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadimpact.llm import language, line_dedup, packing, token_counts
+from roadimpact.llm import language, line_dedup, packing, token_counts, url_filter
 from roadimpact.llm.text import table, tokenizer_file
 
+#: Written rules of the address filter: host and start of path, and the verdict.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
+
 
 def id_remainder(divisor: int) -> F.Column:
     """Remainder of the checksum of the document's id as text, which deals documents out to folds."""
@@ -40,3 +44,13 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.sha2(F.coalesce("text", F.lit("")), 256)
     return (line_dedup.drop_shared_lines(docs, min_chars=40, min_docs=5)
             .select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256")))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed; pages labelled as toxic or of low quality teach the mined rules."""
+    pages = table(spark, data_dir, "pages", "page_id", "url")
+    labels = table(spark, data_dir, "labels", "doc_id", "quality", "toxic")
+    labelled = (url_filter.with_host_and_path(pages).join(labels, F.col("page_id") == F.col("doc_id"))
+                .withColumn("blocked", (F.col("toxic") == 1) | (F.col("quality") == 0)))
+    return (url_filter.judge(pages, URL_RULES, url_filter.mine_rules(labelled))
+            .select("page_id", "host", "path", "rule", "verdict", "confidence"))
