@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadimpact.llm import language, line_dedup, packing, token_counts, url_filter
+from roadimpact.llm import language, line_dedup, near_duplicates, packing, token_counts, url_filter
 from roadimpact.llm.text import table, tokenizer_file
 
 #: Written rules of the address filter: host and start of path, and the verdict.
@@ -54,3 +54,9 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                 .withColumn("blocked", (F.col("toxic") == 1) | (F.col("quality") == 0)))
     return (url_filter.judge(pages, URL_RULES, url_filter.mine_rules(labelled))
             .select("page_id", "host", "path", "rule", "verdict", "confidence"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    return near_duplicates.near_duplicates(docs, shingle_words=2, threshold=0.8)
