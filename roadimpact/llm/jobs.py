@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadimpact.llm import language, line_dedup, near_duplicates, packing, token_counts, url_filter
+from roadimpact.llm import (decontamination, hidden_markov, language, line_dedup, near_duplicates, packing,
+                            token_counts, url_filter)
 from roadimpact.llm.text import table, tokenizer_file
 
 #: Written rules of the address filter: host and start of path, and the verdict.
@@ -60,3 +61,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     docs = table(spark, data_dir, "documents", "doc_id", "text")
     return near_duplicates.near_duplicates(docs, shingle_words=2, threshold=0.8)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, with the items."""
+    return decontamination.find_leaks(table(spark, data_dir, "documents", "doc_id", "text"),
+                                      table(spark, data_dir, "benchmark", "item_id", "text"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is to a language model; a seventh of the documents is held out of its training."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    return hidden_markov.score(docs.select("doc_id", (id_remainder(7) == 2).alias("held_out"), "text"), "not held_out")

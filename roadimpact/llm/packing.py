@@ -195,6 +195,19 @@ def pack(pieces: DataFrame, capacity: int, block_pieces: int = BLOCK_PIECES) ->
     return packed.unionByName(full)
 
 
+def training_sequences(docs: DataFrame, placed: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
+    """The token ids of each sequence, ``sequence_id, ids``, for documents whose places are known.
+
+    ``placed`` is what ``pack_documents`` gave for ``docs``; their ids must be
+    unique and not null.
+    """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        pieces = tokenized_pieces(docs, file.read(), capacity, keep_ids=True)
+    return (pieces.select("doc_id", "piece", "ids").join(placed, ["doc_id", "piece"]).groupBy("sequence_id")
+            .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("offset", "ids"))), lambda part: part["ids"]))
+                 .alias("ids")))
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
     """Packs the documents' ``text``: one row for each piece, with its checksum, sequence and offset."""
     with open(tokenizer_path, encoding="utf-8") as file:

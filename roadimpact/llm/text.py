@@ -16,12 +16,17 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of one Parquet table of the data folder."""
+    prepare_for_texts(spark)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Session settings that the text operators rely on."""
     prepare(spark)
     # Batches for Python hold texts, some of them very long, so they take few rows.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     # Python workers import this package from where the driver has it, if it isn't installed.
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
 
 
 def words(text: bytes | None) -> list[bytes]:
