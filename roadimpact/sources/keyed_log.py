@@ -62,13 +62,13 @@ class KeyedLog:
     def log(self, days: list[str] | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path)
         if days is not None:
+            if not days:
+                return df.filter(F.lit(False)).select(*self.columns)
+            # The range reaches the file statistics; the membership test picks the days within it.
             t = F.col(self.day_of)
-            cond = None
-            for d in sorted(set(days)):
-                lo = F.to_timestamp_ntz(F.lit(f"{d} 00:00:00"))
-                one = (t >= lo) & (t < F.timestamp_add("DAY", F.lit(1), lo))
-                cond = one if cond is None else (cond | one)
-            df = df.filter(cond if cond is not None else F.lit(False))
+            first, last = (F.to_timestamp_ntz(F.lit(f"{d} 00:00:00")) for d in (min(days), max(days)))
+            df = df.filter((t >= first) & (t < F.timestamp_add("DAY", F.lit(1), last))
+                           & F.date_format(t, "yyyy-MM-dd").isin(list(days)))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def current(self, days: list[str] | None = None) -> DataFrame:

@@ -17,6 +17,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path from which a stream reads a table, be it one file or a folder of part files.
+
+    A plain path must be a folder for a stream; a pattern may match either.  An
+    absent table is an error here, since the stream would just wait for files.
+    """
+    path = table_path(data_dir, name)
+    spark.read.parquet(path)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.COLLISIONS).parquet(table_path(data_dir, "collisions"))
 

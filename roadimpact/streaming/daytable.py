@@ -38,7 +38,8 @@ class DayTable:
         for f in self.schema.fields:
             markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
         markers = markers.withColumn(_MARKER, F.lit(True)).select(*body.columns)
-        (body.unionByName(markers).repartition("day")
+        # A range on the time as well splits a heavy day over several writers.
+        (body.unionByName(markers).repartitionByRange("day", self.day_of)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.path))
 

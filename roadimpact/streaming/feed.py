@@ -122,7 +122,7 @@ def _run_feed(spark: SparkSession, data_dir: str, name: str, **kw) -> FeedPipeli
     work = new_work_dir(spark, name)
     pe = _static_pair_events(spark, data_dir) if (kw.get("with_windows") or kw.get("with_deltas")) else None
     pipe = FeedPipeline(spark, work, pe, **kw)
-    pipe.run(feed_stream(spark, data_dir, file_glob=tables.table_path("", "detector_readings").lstrip("/")))
+    pipe.run(feed_stream(spark, tables.stream_path(spark, data_dir, "detector_readings")))
     return pipe
 
 
