@@ -15,7 +15,7 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 USABLE_CRASH_FLOOR = "2017-01-01 00:00:00"
 
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
-_TIME_TEXT = r"^\d{2}:\d{2}:\d{2}$"
+_TIME_TEXT = r"^\d{2}:[0-5]\d:[0-5]\d$"
 
 
 def _col(c) -> Column:

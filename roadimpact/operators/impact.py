@@ -193,3 +193,36 @@ def impact_by_hour(impact: DataFrame, events: DataFrame) -> DataFrame:
                  F.avg(delta).alias("mean_delta"), F.count("ttr_minutes").alias("n_recovered"),
                  F.avg("ttr_minutes").alias("mean_ttr")))
 
+
+def impact_by_weekday(impact: DataFrame, events: DataFrame) -> DataFrame:
+    """Delta and recovery summary per day of the week of the crash time, 1 = Monday .. 7 = Sunday."""
+    delta = F.col("post_mean") - F.col("pre_mean")
+    days = events.select("case_id", (F.weekday("event_time") + 1).alias("weekday"))
+    return (impact.filter((F.col("n_pre") > 0) & (F.col("n_post") > 0))
+            .join(days, "case_id")
+            .groupBy("weekday")
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.countDistinct("case_id").alias("n_cases"),
+                 F.avg(delta).alias("mean_delta"), F.count("ttr_minutes").alias("n_recovered"),
+                 F.avg("ttr_minutes").alias("mean_ttr")))
+
+
+def recovery_survival(impact: DataFrame, last_minute: int = 180) -> DataFrame:
+    """Share of pairs not yet recovered at each minute 0..``last_minute`` after the crash.
+
+    Counts every pair whose recovery can be judged, also those that never
+    recover: they stay unrecovered to the last minute.
+    """
+    pairs = impact.filter(F.col("n_pre") > 0)
+    never = F.lit(last_minute + 1)
+    # One row per minute and one for all that recover later or never, so the ordered sums below see few rows.
+    at = (pairs.groupBy(F.coalesce(F.least(F.ceil("ttr_minutes"), never), never).cast("int").alias("minute"))
+          .agg(F.count(F.lit(1)).alias("n")))
+    minutes = pairs.sparkSession.range(last_minute + 1).select(F.col("id").cast("int").alias("minute"),
+                                                               F.lit(0).cast("long").alias("n"))
+    later = Window.orderBy("minute").rowsBetween(1, Window.unboundedFollowing)
+    everyone = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (at.unionByName(minutes).groupBy("minute").agg(F.sum("n").alias("n"))
+            .select("minute", F.sum("n").over(everyone).alias("n_pairs"),
+                    F.coalesce(F.sum("n").over(later), F.lit(0)).alias("n_unrecovered"))
+            .filter((F.col("minute") <= last_minute) & (F.col("n_pairs") > 0))
+            .withColumn("share", F.col("n_unrecovered") / F.col("n_pairs")))

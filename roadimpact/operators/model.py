@@ -52,11 +52,11 @@ def numeric_features() -> list[str]:
 
 
 def usable_training_rows(table: DataFrame) -> DataFrame:
-    """Rows with a finite label and every numeric feature present (population parsed)."""
+    """Rows with a finite label and every numeric feature finite (population parsed)."""
     t = table.withColumn("population_num", F.col("population").try_cast("double"))
     ok = is_finite("value")
     for c in numeric_features():
-        ok = ok & F.col(c).isNotNull()
+        ok = ok & is_finite(F.col(c).cast("double"))
     return t.filter(ok)
 
 

@@ -8,10 +8,9 @@ the pick is the maximum of a total order -- associative, commutative and
 idempotent -- which is why merging deliveries in any order or grouping, or
 merging the same delivery twice, gives the same table.
 
-The pick is ``row_number() == 1`` over (sensor_id, ts).  Spark plans it with
-a partial group limit before the shuffle, so each map task already keeps one
-row per key: a key delivered millions of times is cut down on the map side
-and never lands whole in one task.
+The pick is ``row_number() == 1`` over (sensor_id, ts).  Where no partitioning
+is asked for first, as in the curated table, Spark plans it with a partial group
+limit before the shuffle, so each map task already keeps one row per key.
 """
 
 from __future__ import annotations
@@ -76,7 +75,7 @@ def clean_nonfinite(raw: DataFrame) -> DataFrame:
 
 
 def five_minute_flow(raw: DataFrame, bucket_seconds: int = FEED_BUCKET_SECONDS,
-                     keep_bucket: bool = False) -> DataFrame:
+                     keep_bucket: bool = False, wanted: DataFrame | None = None) -> DataFrame:
     """Flow per sensor on the 5-minute grid, from the raw feed.
 
     The feed is first reduced to its curated rows, then rows with a missing
@@ -88,12 +87,17 @@ def five_minute_flow(raw: DataFrame, bucket_seconds: int = FEED_BUCKET_SECONDS,
     on that pair once, so de-duplication, the grid aggregate and a later join
     on (sensor_id, bucket) share one shuffle of the raw feed.  Keying on the
     time bucket also splits a busy sensor's rows over many tasks.
+
+    ``wanted`` restricts the grid to its (sensor_id, bucket) pairs before that
+    shuffle.  All deliveries of a reading share its bucket, so the values kept
+    are those of the whole grid.
     """
     keyed = (raw.select(*READING_COLUMNS)
              .withColumn("Time", five_minute_mark("ts"))
-             .withColumn("bucket", time_bucket("Time", bucket_seconds))
-             .repartition("sensor_id", "bucket"))
-    latest = keep_latest(keyed, ["bucket", "Time"]).filter(is_finite("flow"))
+             .withColumn("bucket", time_bucket("Time", bucket_seconds)))
+    if wanted is not None:
+        keyed = keyed.join(wanted, ["sensor_id", "bucket"], "left_semi")
+    latest = keep_latest(keyed.repartition("sensor_id", "bucket"), ["bucket", "Time"]).filter(is_finite("flow"))
     grid = (latest.groupBy("sensor_id", "bucket", "Time")
             .agg(F.avg("flow").alias("value"), F.count(F.lit(1)).alias("n_samples")))
     cols = ["sensor_id", "Time", "value", "n_samples"] + (["bucket"] if keep_bucket else [])

@@ -38,17 +38,23 @@ def crash_window(pairs: DataFrame, events: DataFrame, series: DataFrame,
     return crash_window_from_events(pair_events(pairs, events), series, before_s, after_s, bucket_seconds)
 
 
+def with_buckets(pair_evts: DataFrame, before_s: int = WINDOW_BEFORE_S, after_s: int = WINDOW_AFTER_S,
+                 bucket_seconds: int = FEED_BUCKET_SECONDS) -> DataFrame:
+    """Each pair with its window's ends ``lo`` and ``hi``, once per time bucket the window touches."""
+    ev = (pair_evts
+          .withColumn("lo", add_seconds("event_time", -before_s))
+          .withColumn("hi", add_seconds("event_time", after_s)))
+    return ev.withColumn("bucket", F.explode(F.sequence(time_bucket("lo", bucket_seconds),
+                                                        time_bucket("hi", bucket_seconds))))
+
+
 def crash_window_from_events(pair_evts: DataFrame, series: DataFrame,
                              before_s: int = WINDOW_BEFORE_S, after_s: int = WINDOW_AFTER_S,
                              bucket_seconds: int = FEED_BUCKET_SECONDS) -> DataFrame:
     """Window rows of (case_id, sensor_id, event_time) pairs of usable crashes."""
     if "bucket" not in series.columns:
         series = series.withColumn("bucket", time_bucket("Time", bucket_seconds))
-    ev = (pair_evts
-          .withColumn("lo", add_seconds("event_time", -before_s))
-          .withColumn("hi", add_seconds("event_time", after_s)))
-    ev = ev.withColumn("bucket", F.explode(F.sequence(time_bucket("lo", bucket_seconds),
-                                                      time_bucket("hi", bucket_seconds))))
+    ev = with_buckets(pair_evts, before_s, after_s, bucket_seconds)
     joined = series.select("sensor_id", "bucket", "Time", "value").join(ev, ["sensor_id", "bucket"])
     return (joined.filter((F.col("Time") >= F.col("lo")) & (F.col("Time") <= F.col("hi")))
             .select("Time", "value", "case_id", "sensor_id", "event_time"))

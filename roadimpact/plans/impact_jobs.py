@@ -103,6 +103,17 @@ def impact_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.impact_by_hour(inputs.pair_impact(spark, data_dir), events)
 
 
+def impact_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impact and recovery by day of the week of the crash."""
+    events = crashes.crash_events(inputs.load(spark, data_dir)["collisions"])
+    return impact.impact_by_weekday(inputs.pair_impact(spark, data_dir), events)
+
+
+def recovery_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of crash-sensor pairs not yet recovered at each minute after the crash."""
+    return impact.recovery_survival(inputs.pair_impact(spark, data_dir))
+
+
 def asof_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matched pair: last reading before and first after the crash over the whole history."""
     t = inputs.load(spark, data_dir)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadimpact.operators import align, crashes, impact, readings, spatial, windows
-from roadimpact.session import prepare
+from roadimpact.session import new_work_dir, prepare
 from roadimpact.sources import tables
 
 
@@ -25,12 +28,26 @@ def matched_pairs(spark: SparkSession, data_dir: str,
 
 
 def window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash windows over the 5-minute grid built from the raw feed."""
+    """Crash windows over the 5-minute grid built from the raw feed.
+
+    The matched pairs are stored first: they are few next to the feed, and tell
+    which sensors, time buckets and time span of it are read and shuffled at all.
+    """
     t = load(spark, data_dir)
     pairs = spatial.match_crashes_to_sensors(t["collisions"], t["sensor_meta"])
     events = crashes.crash_events(t["collisions"])
-    grid = readings.five_minute_flow(t["detector_readings"], keep_bucket=True)
-    return windows.crash_window(pairs, events, grid)
+    path = new_work_dir(spark, "pair-events")
+    windows.pair_events(pairs, events).write.mode("overwrite").parquet(path)
+    pair_events = spark.read.parquet(path)
+    buckets = windows.with_buckets(pair_events)
+    first, last = buckets.agg(F.min("lo"), F.max("hi")).first()
+    feed = t["detector_readings"]
+    if first is not None:  # readings move to a 5-minute mark at most 150 seconds away
+        margin = timedelta(seconds=300)
+        feed = feed.filter(F.col("ts").between(F.lit(first - margin).cast("timestamp_ntz"),
+                                               F.lit(last + margin).cast("timestamp_ntz")))
+    grid = readings.five_minute_flow(feed, keep_bucket=True, wanted=buckets.select("sensor_id", "bucket").distinct())
+    return windows.crash_window_from_events(pair_events, grid)
 
 
 def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ parsed AS (
   FROM reports),
 events AS (
   SELECT case_id,
-         CASE WHEN regexp_full_match(d, '\\d{4}-\\d{2}-\\d{2}') AND regexp_full_match(t, '\\d{2}:\\d{2}:\\d{2}')
+         CASE WHEN regexp_full_match(d, '\\d{4}-\\d{2}-\\d{2}') AND regexp_full_match(t, '\\d{2}:[0-5]\\d:[0-5]\\d')
               THEN try_strptime(d || ' ' || t, '%Y-%m-%d %H:%M:%S') END AS event_time,
          CASE WHEN no_place THEN NULL ELSE latitude END AS latitude,
          CASE WHEN no_place THEN NULL ELSE longitude END AS longitude,
@@ -238,6 +238,21 @@ FROM delta d LEFT JOIN recovery r USING (case_id, sensor_id)
 JOIN (SELECT DISTINCT ON (case_id) case_id, collision_severity, party_count FROM collisions) c USING (case_id)
 GROUP BY 1"""
 
+IMPACT_BY_WEEKDAY_SQL = ALIGNED_CHAIN + """
+SELECT isodow(e.event_time)::int AS weekday, count(*) AS n_pairs, count(DISTINCT d.case_id) AS n_cases,
+       avg(d.delta_value) AS mean_delta, count(r.ttr_minutes) AS n_recovered, avg(r.ttr_minutes) AS mean_ttr
+FROM delta d LEFT JOIN recovery r USING (case_id, sensor_id)
+JOIN events e USING (case_id)
+GROUP BY 1"""
+
+RECOVERY_SURVIVAL_SQL = ALIGNED_CHAIN + """,
+judged AS (SELECT DISTINCT case_id, sensor_id FROM aligned WHERE minute_diff BETWEEN -30 AND -5),
+ends AS (SELECT j.case_id, j.sensor_id, r.ttr_minutes FROM judged j LEFT JOIN recovery r USING (case_id, sensor_id))
+SELECT m.minute::int AS minute, count(*) AS n_pairs,
+       count(*) FILTER (WHERE e.ttr_minutes IS NULL OR e.ttr_minutes > m.minute) AS n_unrecovered,
+       n_unrecovered / n_pairs AS share
+FROM ends e, range(181) m(minute) GROUP BY 1"""
+
 IMPACT_BY_HOUR_SQL = ALIGNED_CHAIN + """
 SELECT hour(e.event_time) AS crash_hour, count(*) AS n_pairs, count(DISTINCT d.case_id) AS n_cases,
        avg(d.delta_value) AS mean_delta, count(r.ttr_minutes) AS n_recovered, avg(r.ttr_minutes) AS mean_ttr
@@ -395,6 +410,8 @@ def sql_by_query() -> dict[str, str]:
         "impact_by_distance": IMPACT_BY_DISTANCE_SQL,
         "impact_by_severity": IMPACT_BY_SEVERITY_SQL,
         "impact_by_hour": IMPACT_BY_HOUR_SQL,
+        "impact_by_weekday": IMPACT_BY_WEEKDAY_SQL,
+        "recovery_survival": RECOVERY_SURVIVAL_SQL,
         "asof_check": ASOF_CHECK_SQL,
         "corr_input": CORR_INPUT_SQL,
         "pearson_corr": PEARSON_CORR_SQL,
