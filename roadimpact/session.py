@@ -8,7 +8,6 @@ plain arithmetic with no daylight-saving gaps.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,8 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system path set by the operator.
-    Only when the session has none (a local run or a test) is a fresh local
-    folder created and registered.
+    Only when a local session has none (as in a test) is a fresh local folder
+    created and registered; on a cluster its executors couldn't see that.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -62,6 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="roadimpact-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -71,7 +72,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
