@@ -115,7 +115,8 @@ def fit(labelled: DataFrame, sample_per_language: int = 1500, clusters: int = 6)
     The document frequencies use every row.  The centroids use about
     ``sample_per_language`` rows of each language, picked by a hash of the row.
     A centroid that attracts more sampled texts of another language than of its
-    own, as mislabelled texts make them, is dropped.
+    own, as mislabelled texts make them, is dropped.  A quarter of the sample is
+    kept out of the clustering and shows how far from its centroid a text may lie.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     weights = document_weights(labelled.select("text"))
@@ -125,10 +126,12 @@ def fit(labelled: DataFrame, sample_per_language: int = 1500, clusters: int = 6)
     rates = labelled.sparkSession.createDataFrame(list(share.items()), "lang string, share double")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
     sample = (labelled.join(F.broadcast(rates), "lang")  # one row for each language
-              .where(draw < F.col("share")).select("lang", "text"))
+              .where(draw < F.col("share"))
+              .select("lang", "text", (F.pmod(F.xxhash64("text"), F.lit(4)) > 0).alias("clustered")))
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
-        rows = [vector(count_grams(text), weights) for text in group["text"] if has_letter(text)]
+        chosen = group[group["clustered"] | (not group["clustered"].any())]
+        rows = [vector(count_grams(text), weights) for text in chosen["text"] if has_letter(text)]
         found = cluster(np.stack(rows), clusters) if rows else []
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": [row.tolist() for row in found]})
 
@@ -142,13 +145,14 @@ def fit(labelled: DataFrame, sample_per_language: int = 1500, clusters: int = 6)
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
+            for lang, text, clustered in zip(*(column.to_pylist() for column in batch.columns)):
                 if has_letter(text):
                     counts = count_grams(text)
                     near = model.centroids @ vector(counts, weights)
-                    rows.append((lang, int(np.argmax(near)), length_class(counts), float(near.max())))
+                    rows.append((lang, int(np.argmax(near)), length_class(counts), None if clustered else float(near.max())))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)],
+                kinds = (pa.string(), pa.int64(), pa.int64(), pa.float64())
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
                                                  names=["lang", "centroid", "length", "cosine"])
 
     placed = (sample.mapInArrow(nearest, "lang string, centroid long, length long, cosine double")
@@ -157,8 +161,8 @@ def fit(labelled: DataFrame, sample_per_language: int = 1500, clusters: int = 6)
     votes = placed.groupby(["centroid", "lang"])["n"].sum()
     keep = [i for i, lang in enumerate(model.languages)
             if i in votes.index.get_level_values(0) and votes[i].idxmax() == lang]
-    least = placed.groupby("length")["least"].min()
-    floors = np.full(LENGTH_CLASSES, least.min())
+    least = placed.groupby("length")["least"].min().dropna()
+    floors = np.full(LENGTH_CLASSES, least.min() if len(least) else 0.0)
     floors[least.index] = least
     if keep:
         model.centroids, model.languages = model.centroids[keep], [model.languages[i] for i in keep]
