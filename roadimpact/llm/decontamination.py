@@ -11,7 +11,7 @@ a good part of the item and of its answer alike.
 An item's answer is what follows its last question mark, or else its last
 sentence.  Null and empty items, documents without text and documents without an
 id that match nothing give no rows.  Words are compared without regard to A-Z
-case and to signs at their ends.
+case and punctuation.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ RANK = 192
 ITEMS_PER_PASS = 4000
 #: Words in more than this share of documents carry no weight, but for each passage's rarest.
 COMMON, RAREST = 0.05, 8
+#: Words in no more documents than this count as rare in any collection.
+FEW_DOCUMENTS = 20
 #: Least cosine in latent space, and least weight of the window's shared words against the passage's.
 COSINE, WEIGHT = 0.5, 0.5
 #: Share of an item's words that makes a copy, and share of both item and answer that makes a paraphrase.
@@ -42,14 +44,14 @@ SIGNS = b".,;:!?\"'()[]"
 
 
 def plain_words(text: bytes | None) -> list[bytes]:
-    return [word.strip(SIGNS) or word for word in text.lower().split()] if text else []
+    return text.lower().translate(None, SIGNS).split() if text else []
 
 
 def answer_start(text: bytes) -> int:
     """Number of words before the item's answer."""
     body = text.rstrip(SIGNS + b" \t\n\x0b\x0c\r")
     cut = body.rfind(b"?") + 1 or max(body.rfind(sign) for sign in (b". ", b".\n")) + 1
-    return len(text[:cut].split())
+    return len(plain_words(text[:cut]))
 
 
 def common_length(one: list[bytes], other: list[bytes]) -> int:
@@ -144,7 +146,7 @@ def build_index(docs: DataFrame, items: list[Item]) -> Index:
     for _, words in passages:
         by_rarity = sorted(set(words), key=lambda word: (frequencies[word], word))
         chosen.update(by_rarity[:RAREST])
-        chosen.update(word for word in by_rarity if frequencies[word] <= COMMON * n_docs)
+        chosen.update(word for word in by_rarity if frequencies[word] <= max(COMMON * n_docs, FEW_DOCUMENTS))
     features = {word: number for number, word in enumerate(sorted(chosen))}
     weights = np.array([math.log((1 + n_docs) / (1 + frequencies[word])) + 0.1 for word in features], np.float32)
     rows = []
