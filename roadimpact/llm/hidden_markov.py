@@ -49,9 +49,18 @@ def word_class(word: bytes) -> int:
     return zlib.crc32(word[-3:]) % CLASSES
 
 
+class Numbers(dict):
+    """Numbers of the frequent words; other words share their class's number, after all of those."""
+
+    def __missing__(self, word: bytes) -> int:
+        return len(self) + word_class(word)
+
+
 @dataclass
 class Vocabulary:
-    known: dict[bytes, tuple[int, int]]  # symbol and count of frequent words
+    numbers: Numbers
+    symbols: np.ndarray  # symbol of each number
+    counts: np.ndarray  # count of each number's word, 0 for the classes
     class_sizes: np.ndarray  # tokens and words of each class and one, over words without own symbol
     frequencies: np.ndarray  # share of each symbol among all tokens
     tokens: int
@@ -151,8 +160,8 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     if END not in own:
         own.append(END)
     symbols = {word: CLASSES + i for i, word in enumerate(own)}
-    known = {word: (symbols.get(word, word_class(word)), n) for word, n in top}
-    known.setdefault(END, (symbols[END], 0))
+    count_of = {END: 0} | dict(top)
+    numbers = Numbers((word, i) for i, word in enumerate(count_of))
     ending = F.crc32(F.expr("if(length(word) > 3, substring(word, -3, 3), word)")) % CLASSES
     sums = counts.groupBy(ending.alias("class")).agg(F.sum("n"), F.count("*")).collect()
     sizes, tally = np.ones(CLASSES), np.ones(CLASSES + len(own))
@@ -160,20 +169,23 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         sizes[number] += n + n_words
         tally[number] += n
     for word in own:
-        n = known[word][1]
+        n = count_of[word]
         tally[symbols[word]] += n
         if n:
             sizes[word_class(word)] -= n + 1
             tally[word_class(word)] -= n
-    return Vocabulary(known, sizes, tally / tally.sum(), tokens, distinct)
+    own_symbols = [symbols.get(word, word_class(word)) for word in count_of]
+    return Vocabulary(numbers, np.append(own_symbols, np.arange(CLASSES)),
+                      np.append(list(count_of.values()), np.zeros(CLASSES)), sizes, tally / tally.sum(), tokens, distinct)
 
 
-def symbols_of(found: list[bytes], known: dict[bytes, tuple[int, int]]) -> np.ndarray:
-    return np.array([known[word][0] if word in known else word_class(word) for word in found] + [known[END][0]])
+def numbers_of(found: list[bytes], numbers: Numbers) -> np.ndarray:
+    """Numbers of a text's words and the end mark."""
+    return np.fromiter(map(numbers.__getitem__, [*found, END]), np.int64, len(found) + 1)
 
 
-def stretches(texts: list[bytes | None], known: dict[bytes, tuple[int, int]]) -> Sequences:
-    sequences = (symbols_of(words(text), known) for text in texts)
+def stretches(texts: list[bytes | None], vocab: Vocabulary) -> Sequences:
+    sequences = (vocab.symbols[numbers_of(words(text), vocab.numbers)] for text in texts)
     return Sequences([x[i:i + STRETCH] for x in sequences for i in range(0, len(x), STRETCH)])
 
 
@@ -183,25 +195,25 @@ def fit(texts: DataFrame, vocab: Vocabulary) -> Model:
     width = len(vocab.frequencies)
     model = maximised(np.ones(STATES), np.ones((STATES, STATES)) + 8 * np.eye(STATES),
                       100 * vocab.frequencies[:, None] * noise.gamma(1.0, size=(width, STATES)), vocab.frequencies)
-    n_texts = vocab.known[END][1]
+    n_texts = vocab.counts[vocab.numbers[END]]
     if not n_texts:
         return model
     draw = F.pmod(F.xxhash64(texts.columns[0]), F.lit(1_000_000)) < 1_000_000 * SAMPLE_TEXTS / n_texts
     sample = [row[0] for row in texts.where(draw).limit(2 * SAMPLE_TEXTS).collect()]
     if sample:
-        sequences = stretches(sample, vocab.known)
+        sequences = stretches(sample, vocab)
         for _ in range(SAMPLE_ROUNDS):
             model = maximised(*sequences.counts(model), vocab.frequencies)
     states = [f"s{k}" for k in range(STATES)]
     for _ in range(ROUNDS):
-        shared = texts.sparkSession.sparkContext.broadcast((model, vocab.known))
+        shared = texts.sparkSession.sparkContext.broadcast((model, vocab))
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            model, known = shared.value
+            model, vocab = shared.value
             sums = None
             for batch in batches:
                 if len(batch):
-                    found = np.vstack(stretches(batch.column(0).to_pylist(), known).counts(model))
+                    found = np.vstack(stretches(batch.column(0).to_pylist(), vocab).counts(model))
                     sums = found if sums is None else sums + found
             if sums is not None:
                 rows = np.flatnonzero(sums.any(axis=1))
@@ -237,19 +249,16 @@ def score(docs: DataFrame, training: str = "true") -> DataFrame:
     def forward(texts: pd.Series) -> pd.DataFrame:
         model, vocab = shared.value
         found = [words(text) for text in texts]
-        rare = [[word for word in own if word not in vocab.known] for own in found]
-        likelihoods = Sequences([symbols_of(own, vocab.known) for own in found]).log_likelihoods(model)
+        numbers = [numbers_of(own, vocab.numbers) for own in found]
+        likelihoods = Sequences([vocab.symbols[own] for own in numbers]).log_likelihoods(model)
+        plain = np.log10(vocab.counts + 1)
+        # What the second step adds for words without own symbol, but for the counts that are joined later.
+        second = np.where(vocab.symbols < CLASSES, plain - np.log10(vocab.class_sizes)[vocab.symbols % CLASSES], 0)
         rows = []
-        for own, unknown, likelihood in zip(found, rare, likelihoods.tolist()):
-            n_seen, counted = 0, 0.0
-            for word in own + [END]:
-                symbol, n = vocab.known.get(word) or (word_class(word), 0)
-                n_seen += n > 0
-                plain = math.log10(n + 1)
-                counted += plain
-                if symbol < CLASSES:
-                    likelihood += plain - math.log10(vocab.class_sizes[symbol])
-            rows.append((len(own) + 1, n_seen, counted, likelihood, unknown))
+        for own, number, likelihood in zip(found, numbers, likelihoods):
+            unknown = np.flatnonzero(number >= len(vocab.numbers))
+            rows.append((len(number), np.count_nonzero(vocab.counts[number]), plain[number].sum(),
+                         likelihood + second[number].sum(), [own[i] for i in unknown]))
         return pd.DataFrame(rows, columns=["n_tokens", "n_known", "counted", "score", "rare"])
 
     (docs.withColumn("found", forward("text")).drop("text").withColumn("row", F.monotonically_increasing_id())
