@@ -11,6 +11,8 @@ Baum-Welch training starts on a bounded sample and then takes its counts from
 every training text, task by task.  Scores come from the scaled forward recursion
 and are exact, however long the text.
 
+Words are looked up once; training and scoring read the stored numbers.
+
 A null or empty text is the end mark alone.  Without any training text, every
 token is unseen and all texts are scored by length alone.
 """
@@ -24,7 +26,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -181,16 +182,22 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 def numbers_of(found: list[bytes], numbers: Numbers) -> np.ndarray:
     """Numbers of a text's words and the end mark."""
-    return np.fromiter(map(numbers.__getitem__, [*found, END]), np.int64, len(found) + 1)
+    return np.fromiter(map(numbers.__getitem__, [*found, END]), np.int32, len(found) + 1)
+
 
+def number_arrays(column: pa.ListArray) -> list[np.ndarray]:
+    """The column's rows as arrays that share its memory; none of them is null."""
+    ends = np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))
+    return np.split(column.flatten().to_numpy(), ends[:-1])
 
-def stretches(texts: list[bytes | None], vocab: Vocabulary) -> Sequences:
-    sequences = (vocab.symbols[numbers_of(words(text), vocab.numbers)] for text in texts)
+
+def stretches(texts: list[np.ndarray], vocab: Vocabulary) -> Sequences:
+    sequences = (vocab.symbols[numbers] for numbers in texts)
     return Sequences([x[i:i + STRETCH] for x in sequences for i in range(0, len(x), STRETCH)])
 
 
 def fit(texts: DataFrame, vocab: Vocabulary) -> Model:
-    """Baum-Welch over the one binary column of ``texts``."""
+    """Baum-Welch over the one column of ``texts``, the numbers of each text's words."""
     noise = np.random.default_rng(5)
     width = len(vocab.frequencies)
     model = maximised(np.ones(STATES), np.ones((STATES, STATES)) + 8 * np.eye(STATES),
@@ -199,7 +206,7 @@ def fit(texts: DataFrame, vocab: Vocabulary) -> Model:
     if not n_texts:
         return model
     draw = F.pmod(F.xxhash64(texts.columns[0]), F.lit(1_000_000)) < 1_000_000 * SAMPLE_TEXTS / n_texts
-    sample = [row[0] for row in texts.where(draw).limit(2 * SAMPLE_TEXTS).collect()]
+    sample = [np.array(row[0]) for row in texts.where(draw).limit(2 * SAMPLE_TEXTS).collect()]
     if sample:
         sequences = stretches(sample, vocab)
         for _ in range(SAMPLE_ROUNDS):
@@ -213,7 +220,7 @@ def fit(texts: DataFrame, vocab: Vocabulary) -> Model:
             sums = None
             for batch in batches:
                 if len(batch):
-                    found = np.vstack(stretches(batch.column(0).to_pylist(), vocab).counts(model))
+                    found = np.vstack(stretches(number_arrays(batch.column(0)), vocab).counts(model))
                     sums = found if sums is None else sums + found
             if sums is not None:
                 rows = np.flatnonzero(sums.any(axis=1))
@@ -228,49 +235,69 @@ def fit(texts: DataFrame, vocab: Vocabulary) -> Model:
     return model
 
 
+def with_numbers(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Puts ``numbers`` and ``rare``, the words without an own number, in the place of the binary ``text``."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocab.numbers)
+
+    @F.arrow_udf("numbers array<int>, rare array<binary>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        known, numbers, rare = shared.value, [], []
+        for text in texts.to_pylist():
+            found = words(text)
+            numbers.append(numbers_of(found, known))
+            rare.append([found[i] for i in np.flatnonzero(numbers[-1] >= len(known))])
+        return pa.StructArray.from_arrays([pa.array(numbers, pa.list_(pa.int32())), pa.array(rare, pa.list_(pa.binary()))],
+                                          names=["numbers", "rare"])
+
+    return docs.withColumn("text", look_up("text")).select(*(c for c in docs.columns if c != "text"), "text.*")
+
+
 def score(docs: DataFrame, training: str = "true") -> DataFrame:
     """Scores every text by a model learned from the rows that the condition ``training`` picks.
 
     Keeps the other columns and puts ``n_tokens, n_known, train_tokens,
-    base_score, score`` in the place of ``text``.  Both scores are base 10
-    logarithms of the text's probability; the base one is that of its words' plain
-    add-one frequencies.
+    base_score, score`` in the place of ``text`` and of columns with these names.
+    Both scores are base 10 logarithms of the text's probability; the base one is
+    that of its words' plain add-one frequencies.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "hidden-markov")
-    docs = docs.withColumn("text", F.col("text").cast("binary"))
-    texts = docs.where(training).select("text")
-    word_counts(texts).write.mode("overwrite").parquet(f"{path}/counts")
+    results = ["text", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    others = [name for name in docs.columns if name not in results]
+    docs = docs.select(F.struct(*others).alias("others"), F.coalesce(F.expr(training), F.lit(False)).alias("training"),
+                       F.col("text").cast("binary"))
+    word_counts(docs.where("training").select("text")).write.mode("overwrite").parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
     vocab = vocabulary(counts)
-    shared = spark.sparkContext.broadcast((fit(texts, vocab), vocab))
+    (with_numbers(docs, vocab).withColumn("row", F.monotonically_increasing_id())
+     .write.mode("overwrite").parquet(f"{path}/numbers"))
+    numbered = spark.read.parquet(f"{path}/numbers")
+    shared = spark.sparkContext.broadcast((fit(numbered.where("training").select("numbers"), vocab), vocab))
 
-    @F.pandas_udf("n_tokens long, n_known long, counted double, score double, rare array<binary>")
-    def forward(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("n_tokens long, n_known long, counted double, score double")
+    def forward(texts: pa.Array) -> pa.Array:
         model, vocab = shared.value
-        found = [words(text) for text in texts]
-        numbers = [numbers_of(own, vocab.numbers) for own in found]
+        names = ["n_tokens", "n_known", "counted", "score"]
+        numbers = number_arrays(texts) if len(texts) else []
+        if not numbers:
+            return pa.StructArray.from_arrays([pa.array([], kind) for kind in [pa.int64()] * 2 + [pa.float64()] * 2], names)
         likelihoods = Sequences([vocab.symbols[own] for own in numbers]).log_likelihoods(model)
         plain = np.log10(vocab.counts + 1)
         # What the second step adds for words without own symbol, but for the counts that are joined later.
         second = np.where(vocab.symbols < CLASSES, plain - np.log10(vocab.class_sizes)[vocab.symbols % CLASSES], 0)
-        rows = []
-        for own, number, likelihood in zip(found, numbers, likelihoods):
-            unknown = np.flatnonzero(number >= len(vocab.numbers))
-            rows.append((len(number), np.count_nonzero(vocab.counts[number]), plain[number].sum(),
-                         likelihood + second[number].sum(), [own[i] for i in unknown]))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_known", "counted", "score", "rare"])
-
-    (docs.withColumn("found", forward("text")).drop("text").withColumn("row", F.monotonically_increasing_id())
-     .write.mode("overwrite").parquet(f"{path}/scored"))
-    scored = spark.read.parquet(f"{path}/scored")
-    rare = (scored.select("row", F.explode("found.rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+        return pa.StructArray.from_arrays([
+            pa.array([len(own) for own in numbers], pa.int64()),
+            pa.array([np.count_nonzero(vocab.counts[own]) for own in numbers], pa.int64()),
+            pa.array([plain[own].sum() for own in numbers]),
+            pa.array(likelihoods + [second[own].sum() for own in numbers])], names)
+
+    rare = (numbered.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
             .join(counts, "word").groupBy("row")
             .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_counted")))
     n_rare, rare_counted = F.coalesce("n_rare", F.lit(0)), F.coalesce("rare_counted", F.lit(0.0))
-    others = [name for name in docs.columns if name != "text"]
+    scored = numbered.select("row", "others", forward("numbers").alias("found"))
     return scored.join(rare, "row", "left").select(
-        *others, "found.n_tokens", (F.col("found.n_known") + n_rare).alias("n_known"),
+        "others.*", "found.n_tokens", (F.col("found.n_known") + n_rare).alias("n_known"),
         F.lit(vocab.tokens).cast("long").alias("train_tokens"),
         (F.col("found.counted") + rare_counted
          - F.col("found.n_tokens") * math.log10(vocab.tokens + vocab.distinct + 1)).alias("base_score"),
