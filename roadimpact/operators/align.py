@@ -70,11 +70,13 @@ def asof_before_after(pair_events: DataFrame, series: DataFrame,
     summary = s.groupBy("sensor_id", "bucket").agg(F.max(reading).alias("last"), F.min(reading).alias("first"))
     wanted = ev.filter(F.col("bucket").isNotNull()).select("sensor_id", "bucket").distinct()
     days = (summary.join(wanted, ["sensor_id", "bucket"], "full"))
-    by_day = Window.partitionBy("sensor_id").orderBy("bucket")
+    # Both frames end just before the row, so each is one running value; a frame up to the end is recomputed per row.
+    earlier = Window.partitionBy("sensor_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("sensor_id").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
         "sensor_id", "bucket",
-        F.last("last", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("pb"),
-        F.first("first", ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("na"))
+        F.last("last", ignorenulls=True).over(earlier).alias("pb"),
+        F.last("first", ignorenulls=True).over(later).alias("na"))
 
     out = (ev.join(local, ["case_id", "sensor_id"], "left")
            .join(days, ["sensor_id", "bucket"], "left"))

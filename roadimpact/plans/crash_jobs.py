@@ -48,9 +48,9 @@ def crash_sensor_match(spark: SparkSession, data_dir: str, max_m: float = spatia
 
 
 def write_matched_pairs(spark: SparkSession, data_dir: str, out_path: str,
-                        max_m: float = spatial.DEFAULT_MAX_M) -> int:
-    """Write the matched pairs as one CSV file with a header; returns the pair count."""
-    csv_io.write_csv(matched_pairs(spark, data_dir, max_m), out_path, single_file=True)
+                        max_m: float = spatial.DEFAULT_MAX_M, single_file: bool = True) -> int:
+    """Write the matched pairs as CSV with a header, in one file or in parallel; returns the pair count."""
+    csv_io.write_csv(matched_pairs(spark, data_dir, max_m), out_path, single_file=single_file)
     return csv_io.read_csv(spark, out_path, schemas.MATCHED_PAIRS).count()
 
 
@@ -88,5 +88,5 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_parquet_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched pairs written as CSV, copied to Parquet, with the size saved."""
     work = new_work_dir(spark, "pairs-csv-parquet")
-    write_matched_pairs(spark, data_dir, f"{work}/pairs_csv")
+    write_matched_pairs(spark, data_dir, f"{work}/pairs_csv", single_file=False)
     return csv_to_parquet(spark, f"{work}/pairs_csv", f"{work}/pairs_parquet", schemas.MATCHED_PAIRS)

@@ -55,12 +55,14 @@ def impact_top_negative(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 
 def delta_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width histogram of the crash deltas."""
-    return impact.equal_width_histogram(spark, impact_delta(spark, data_dir), "delta_value", bins)
+    return impact.equal_width_histogram(spark, inputs.stored(spark, impact_delta(spark, data_dir).select("delta_value")),
+                                        "delta_value", bins)
 
 
 def recovery_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram of the recovery times."""
-    return impact.equal_width_histogram(spark, recovery_time(spark, data_dir), "ttr_minutes", bins)
+    return impact.equal_width_histogram(spark, inputs.stored(spark, recovery_time(spark, data_dir).select("ttr_minutes")),
+                                        "ttr_minutes", bins)
 
 
 def delta_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

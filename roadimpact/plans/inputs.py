@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadimpact.operators import align, crashes, impact, readings, spatial, windows
-from roadimpact.session import new_work_dir, prepare
+from roadimpact.session import checkpoint_root, new_work_dir, prepare
 from roadimpact.sources import tables
 
 
@@ -21,6 +21,17 @@ def load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, its lineage cut.
+
+    For inputs of multi-pass steps (ranking, moments then scoring, the range and
+    then the counts of a histogram), so each pass reads the stored rows instead
+    of recomputing the crash windows.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def matched_pairs(spark: SparkSession, data_dir: str,
                   max_m: float = spatial.DEFAULT_MAX_M) -> DataFrame:
     t = load(spark, data_dir)

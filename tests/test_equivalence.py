@@ -179,7 +179,7 @@ def test_constant_category_is_left_out_of_the_fit(spark):
     assert got == want == [("", 8.0), ("", 8.0), ("a", 2.0), ("a", 2.0), ("b", 10.0)]
 
 
-def test_t_pvalue_matches_numeric_integration():
+def test_t_pvalue_matches_numeric_integration(spark):
     for r, n in [(0.5, 10), (-0.2, 40), (0.9, 5), (0.01, 1000)]:
         df = n - 2
         t = abs(r) * math.sqrt(df / (1 - r * r))
@@ -187,8 +187,8 @@ def test_t_pvalue_matches_numeric_integration():
         log_c = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - 0.5 * math.log(df * math.pi)
         pdf = np.exp(log_c - (df + 1) / 2 * np.log1p(xs ** 2 / df))
         ref = 2 * np.trapezoid(pdf, xs)
-        assert t_two_sided_p(r, n) == pytest.approx(ref, rel=1e-4, abs=1e-9)
-    assert t_two_sided_p(1.0, 10) == 0.0 and t_two_sided_p(0.3, 2) is None and t_two_sided_p(None, 9) is None
+        assert t_two_sided_p(spark, r, n) == pytest.approx(ref, rel=1e-4, abs=1e-9)
+    assert t_two_sided_p(spark, 1.0, 10) == 0.0 and t_two_sided_p(spark, 0.3, 2) is None and t_two_sided_p(spark, None, 9) is None
 
 
 def test_average_ranks_equal_sorted_positions(spark):
