@@ -71,9 +71,11 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "line-hashes")
-    line_hashes(docs, min_chars).write.mode("overwrite").parquet(path)
-    hashes = spark.read.parquet(path)
-    dropped = (hashes.join(shared_lines(hashes, min_docs), "hash")
+    line_hashes(docs, min_chars).write.mode("overwrite").parquet(f"{path}/lines")
+    hashes = spark.read.parquet(f"{path}/lines")
+    # Stored, so that Spark knows its size: few shared lines are broadcast, and a hot line's join can be split.
+    shared_lines(hashes, min_docs).write.mode("overwrite").parquet(f"{path}/shared")
+    dropped = (hashes.join(spark.read.parquet(f"{path}/shared"), "hash")
                .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
                .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("position")).alias("at")))
     at = F.col("at")
