@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from roadimpact.session import new_work_dir
 
 
-def with_least_neighbour(links: DataFrame) -> DataFrame:
-    """Each link ``a, b`` with ``least``, the smallest neighbour of ``a`` or ``a`` itself."""
-    least = links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return links.join(least, "a")
+def with_least_neighbour(links: DataFrame, path: str) -> DataFrame:
+    """Each link ``a, b`` with ``least``, the smallest neighbour of ``a`` or ``a`` itself.
+
+    The neighbours are stored at ``path``.  The join then shuffles both of its
+    sides by itself, so Spark can split a node that holds many of the links.
+    """
+    links.groupBy("a").agg(F.least("a", F.min("b")).alias("least")).write.mode("overwrite").parquet(path)
+    return links.join(links.sparkSession.read.parquet(path), "a")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -37,8 +41,8 @@ def components(links: DataFrame) -> DataFrame:
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before, step = state, step + 1
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = (with_least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                  .where("a <> b").distinct())
-        smaller = with_least_neighbour(larger)
+        larger = (with_least_neighbour(both, f"{path}/{step}-larger").where("b > a")
+                  .select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct())
+        smaller = with_least_neighbour(larger, f"{path}/{step}-smaller")
         links = (smaller.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
                  .where("a <> b").distinct())
