@@ -141,11 +141,15 @@ def link_batches(found: Iterator[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
 
 
-def likely_links(sets: DataFrame, trees: int, branches: int, threshold: float) -> DataFrame:
-    """Links ``a, b`` that connect all documents with similar signatures that share a node."""
+def likely_links(sets: DataFrame, trees: int, branches: int, threshold: float, path: str) -> DataFrame:
+    """Links ``a, b`` that connect all documents with similar signatures that share a node.
+
+    The shared nodes are stored at ``path``, so that Spark knows how few they are
+    before it moves any signature.
+    """
     members = sets.select("doc_id", "signature", F.explode("nodes").alias("node"))
     nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1")
-    members = members.join(nodes, "node")
+    members = members.join(stored(nodes, path), "node")
     # A signature's share of equal bytes lies this close to the similarity but for one pair in ten thousand.
     least_share = threshold - 4 * math.sqrt(threshold * (1 - threshold) / (trees * branches))
 
@@ -244,13 +248,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     known = all_sets.where("doc_id is not null and n_shingles > 0")
     first = F.min(F.struct("doc_id", "signature", "nodes"))
     sets = stored(known.groupBy("set_hash").agg(first.alias("first")).select("set_hash", "first.*"), f"{path}/sets")
-    clusters = components(likely_links(sets, trees, branches, threshold)).select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    likely = likely_links(sets, trees, branches, threshold, f"{path}/nodes")
+    clusters = components(likely).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     clusters = stored(clusters, f"{path}/clusters")
 
     size = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
     drawn: Column = F.pmod(F.xxhash64("doc_id", F.lit("central")), "size") < CENTRAL
     cells = dealt_out(clusters.join(size, "cluster").withColumn("central", drawn & (F.col("size") > BLOCK)))
+    cells = stored(cells, f"{path}/cells")  # of known size, so that texts aren't shuffled to meet a few cells
     links = stored(confirmed_links(docs, cells, shingle_words, threshold), f"{path}/links")
     found = stored(components(links), f"{path}/found")
 
@@ -263,7 +268,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     rest = placed.join(main, "cluster").withColumn("central", F.col("component") != F.col("main"))
     rest = stored(rest.select("doc_id", "cluster", "central"), f"{path}/rest")
     if not rest.isEmpty():
-        more = confirmed_links(docs, dealt_out(rest), shingle_words, threshold)
+        more = confirmed_links(docs, stored(dealt_out(rest), f"{path}/more-cells"), shingle_words, threshold)
         found = components(links.unionByName(stored(more, f"{path}/more-links")))
 
     named = (sets.select("set_hash", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
