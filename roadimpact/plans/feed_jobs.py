@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadimpact import schemas
 from roadimpact.operators import ordering, readings
 from roadimpact.plans.inputs import load
+from roadimpact.plans.outputs import published
 from roadimpact.session import new_work_dir
 from roadimpact.sources.keyed_log import KeyedLog
 from roadimpact.sources.parts import read_parts
@@ -40,7 +41,7 @@ def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows with an unusable measurement, one row per failed check."""
-    return readings.readings_quarantine(load(spark, data_dir)["detector_readings"])
+    return published(readings.readings_quarantine(load(spark, data_dir)["detector_readings"]), "readings-quarantine")
 
 
 def clean_nonfinite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadimpact.operators import align, crashes, impact, readings, spatial, windows
 from roadimpact.plans import inputs
+from roadimpact.plans.outputs import published
 
 
 def crash_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matched sensor's 5-minute series from 30 minutes before to 3 hours after its crash."""
-    return inputs.window_rows(spark, data_dir)
+    return published(inputs.window_rows(spark, data_dir), "crash-window")
 
 
 def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def time_relation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crash_time_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window rows with the reading time nearest each crash (within 150 s) flagged."""
-    return inputs.flagged_rows(spark, data_dir)
+    return published(inputs.flagged_rows(spark, data_dir), "crash-time-flag", csv=True, one_file=True)
 
 
 def event_align(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,44 +36,44 @@ def event_align(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impact_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean traffic 0..30 minutes after minus 30..5 minutes before, per crash and sensor."""
-    return impact.impact_delta(inputs.pair_impact(spark, data_dir))
+    return published(inputs.deltas(spark, data_dir), "impact-delta", csv=True)
 
 
 def impact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean traffic at each minute offset over all crashes and sensors."""
-    return impact.impact_profile(inputs.aligned_rows(spark, data_dir))
+    return published(impact.impact_profile(inputs.aligned_rows(spark, data_dir)), "impact-profile", csv=True)
 
 
 def recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """First minute after each crash at which traffic is within 10 % of its pre-crash mean."""
-    return impact.recovery_time(inputs.pair_impact(spark, data_dir))
+    return published(inputs.recoveries(spark, data_dir), "recovery-time", csv=True)
 
 
 def impact_top_negative(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n crash-sensor pairs with the largest traffic drops."""
-    return impact.top_negative(impact_delta(spark, data_dir), n)
+    return impact.top_negative(inputs.deltas(spark, data_dir), n)
 
 
 def delta_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width histogram of the crash deltas."""
-    return impact.equal_width_histogram(spark, inputs.stored(spark, impact_delta(spark, data_dir).select("delta_value")),
+    return impact.equal_width_histogram(spark, inputs.stored(spark, inputs.deltas(spark, data_dir).select("delta_value")),
                                         "delta_value", bins)
 
 
 def recovery_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Equal-width histogram of the recovery times."""
-    return impact.equal_width_histogram(spark, inputs.stored(spark, recovery_time(spark, data_dir).select("ttr_minutes")),
+    return impact.equal_width_histogram(spark, inputs.stored(spark, inputs.recoveries(spark, data_dir).select("ttr_minutes")),
                                         "ttr_minutes", bins)
 
 
 def delta_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the crash deltas."""
-    return impact.approx_quantiles(impact_delta(spark, data_dir), "delta_value")
+    return impact.approx_quantiles(inputs.deltas(spark, data_dir), "delta_value")
 
 
 def recovery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the recovery times."""
-    return impact.approx_quantiles(recovery_time(spark, data_dir), "ttr_minutes")
+    return impact.approx_quantiles(inputs.recoveries(spark, data_dir), "ttr_minutes")
 
 
 def sensor_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,11 @@ def aligned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.pair_impact(aligned_rows(spark, data_dir))
+
+
+def deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impact.impact_delta(pair_impact(spark, data_dir))
+
+
+def recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impact.recovery_time(pair_impact(spark, data_dir))

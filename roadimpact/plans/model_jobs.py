@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadimpact.operators import model
 from roadimpact.plans import inputs
-from roadimpact.session import checkpoint_root, new_work_dir
+from roadimpact.plans.outputs import published
+from roadimpact.session import new_work_dir
+
+log = logging.getLogger(__name__)
 
 
 def ml_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash window readings joined with their crash's attributes."""
     t = inputs.load(spark, data_dir)
-    return model.model_table(inputs.window_rows(spark, data_dir), t["collisions"])
-
-
-def write_ml_table(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    ml_table_build(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    return published(model.model_table(inputs.window_rows(spark, data_dir), t["collisions"]), "model-table")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,24 +27,17 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str, categorical=None, numeric=None, save: bool = True):
-    checkpoint_root(spark)
-    table = ml_table_build(spark, data_dir)
     # The fit makes several passes (level counts, normal equations, fitted
-    # values); cut the lineage once so they read the training rows instead of
-    # recomputing the windows.
-    train = model.usable_training_rows(table).checkpoint(eager=True)
+    # values); all read the stored table instead of recomputing the windows.
+    table = ml_table_build(spark, data_dir)
+    train = model.usable_training_rows(table)
+    log.info("value model: %d rows left out", table.count() - train.count())
     fitted = model.fit_value_model(train, categorical, numeric)
     if save:
         fitted.save(spark, f"{new_work_dir(spark, 'value-model')}/model")
     return train, fitted
 
 
-def left_out_rows(spark: SparkSession, data_dir: str) -> int:
-    """Number of model-table rows the fit leaves out (missing label or numeric feature)."""
-    table = ml_table_build(spark, data_dir)
-    return table.count() - model.usable_training_rows(table).count()
-
-
 def value_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS of window traffic on crash attributes; the fitted value of every training row."""
     train, fitted = _fit(spark, data_dir)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from roadimpact.operators import crashes, ordering, spatial, windows
 from roadimpact.plans.inputs import load
-from roadimpact.session import prepare
+from roadimpact.plans.outputs import published
+from roadimpact.session import new_work_dir, prepare
 from roadimpact.sources import panel as panel_io
 from roadimpact.sources import tables
 
@@ -25,25 +26,19 @@ def panel_to_long(spark: SparkSession, data_dir: str, wanted: Iterable[int] | No
 
 
 def half_year_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each panel row with its half-year partition key."""
-    return panel_io.with_half_year(_panel(spark, data_dir)).select("index", "Time", "half_year")
-
-
-def store_by_half_year(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    panel_io.write_by_half_year(_panel(spark, data_dir), out_path)
+    """The panel stored by half year; returns each row's partition key."""
+    panel, path = _panel(spark, data_dir), new_work_dir(spark, "panel-by-half-year")
+    panel_io.write_by_half_year(panel, path)
+    schema = panel_io.with_half_year(panel).schema
+    return spark.read.schema(schema).parquet(path).select("index", "Time", "half_year")
 
 
 def panel_index_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel rows numbered in time order and split into two halves by row count."""
-    return (ordering.ordered_halves(_panel(spark, data_dir), [F.col("Time").asc()])
-            .select("Time", "row_index", "part"))
-
-
-def write_panel_parts(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write each half as its own Parquet folder with the row index and all sensor columns."""
-    panel = _panel(spark, data_dir)
-    halves = ordering.ordered_halves(panel, [F.col("Time").asc()])
-    halves.drop("index").write.mode("overwrite").partitionBy("part").parquet(out_path)
+    """Panel rows numbered in time order and stored as two halves by row count, with all sensor columns."""
+    halves = ordering.ordered_halves(_panel(spark, data_dir), [F.col("Time").asc()]).drop("index")
+    path = new_work_dir(spark, "panel-halves")
+    halves.write.partitionBy("part").parquet(path)
+    return spark.read.schema(halves.schema).parquet(path).select("Time", "row_index", "part")
 
 
 def crash_window_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +55,5 @@ def crash_window_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = [r["ID"] for r in have.collect()]
     long = panel_io.panel_to_long(panel, wanted)
     events = crashes.crash_events(t["collisions"])
-    return windows.crash_window(pairs, events, long).select("Time", "value", "case_id", "sensor_id")
+    rows = windows.crash_window(pairs, events, long).select("Time", "value", "case_id", "sensor_id")
+    return published(rows, "crash-window-panel", csv=True)
