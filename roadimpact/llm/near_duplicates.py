@@ -141,6 +141,12 @@ def link_batches(found: Iterator[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
 
 
+def grouped_by(frame: DataFrame, key: str) -> DataFrame:
+    """Each key's rows together; the number of tasks is set, since a few bytes here can take long to compare."""
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(tasks, key).sortWithinPartitions(key)
+
+
 def likely_links(sets: DataFrame, trees: int, branches: int, threshold: float, path: str) -> DataFrame:
     """Links ``a, b`` that connect all documents with similar signatures that share a node.
 
@@ -163,8 +169,8 @@ def likely_links(sets: DataFrame, trees: int, branches: int, threshold: float, p
                 yield from ((ids[i], ids[r]) for i, r in enumerate(root) if i != r)
         return link_batches(links())
 
-    small = (members.where(F.col("size") <= NODE_LIMIT).select("node", "doc_id", "signature")
-             .repartition("node").sortWithinPartitions("node").mapInArrow(compare, "a long, b long"))
+    small = members.where(F.col("size") <= NODE_LIMIT).select("node", "doc_id", "signature")
+    small = grouped_by(small, "node").mapInArrow(compare, "a long, b long")
     # So many documents on one path are copies of each other, or else part again when their sets are compared.
     large = members.where(F.col("size") > NODE_LIMIT).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     return small.unionByName(large)
@@ -227,8 +233,8 @@ def confirmed_links(docs: DataFrame, cells: DataFrame, size: int, threshold: flo
                 yield from ((ids[i], ids[r]) for i, r in enumerate(first) if i != r)
         return link_batches(links())
 
-    return (docs.join(cells, "doc_id").select("cell", "doc_id", F.col("text").cast("binary"))
-            .repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long"))
+    texts = docs.join(cells, "doc_id").select("cell", "doc_id", F.col("text").cast("binary"))
+    return grouped_by(texts, "cell").mapInArrow(compare, "a long, b long")
 
 
 def stored(frame: DataFrame, path: str) -> DataFrame:
