@@ -1,12 +1,14 @@
 """Finds benchmark items in training documents, copied or paraphrased.
 
-Benchmark items are cut into passages.  Their TF-IDF vectors, with document
-frequencies from the whole collection, span a latent space found by a randomised
-singular value decomposition whose products are computed over the passages in
-parallel.  Windows of each document are projected into that space, and the items
-with a passage close by cosine are candidates.  A candidate counts if the longest
-common subsequence of its words and the document's covers most of the item, or
-a good part of the item and of its answer alike.
+Benchmark items are cut into passages, and those dealt to groups.  The TF-IDF
+vectors of a group, with document frequencies from the whole collection, span a
+latent space found by singular value decomposition.  It keeps every dimension of its passages, so none is blurred however many items
+there are.  Windows of each document are projected into each space, and the items
+with a passage close by cosine, or with half of a passage's weight in the window,
+are candidates.  Two windows in a row hold any whole passage between them, so a
+verbatim copy always is one.  A candidate counts if the longest common subsequence
+of its words and the document's covers most of the item, or a good part of the item
+and of its answer alike.
 
 An item's answer is what follows its last question mark, or else its last
 sentence.  Null and empty items, documents without text and documents without an
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 
 #: Words of a benchmark passage, and of a document's window; windows start every half length.
 PASSAGE, WINDOW = 48, 64
-RANK = 192
+#: Passages that share a latent space, which has as many dimensions.
+GROUP = 256
 #: Items searched for in one pass over the documents, which bounds what is sent to the tasks.
 ITEMS_PER_PASS = 4000
 #: Words in more than this share of documents carry no weight, but for each passage's rarest.
@@ -38,6 +41,8 @@ COMMON, RAREST = 0.05, 8
 FEW_DOCUMENTS = 20
 #: Least cosine in latent space, and least weight of the window's shared words against the passage's.
 COSINE, WEIGHT = 0.5, 0.5
+#: Share of a passage's squared length that makes a candidate at any cosine: half, less what rounding may take.
+HELD = 0.499
 #: Share of an item's words that makes a copy, and share of both item and answer that makes a paraphrase.
 COPY, PARAPHRASE = 0.8, 0.6
 SIGNS = b".,;:!?\"'()[]"
@@ -75,9 +80,9 @@ class Item:
 
 @dataclass
 class Index:
-    """What the tasks need to search for the items of one pass."""
+    """What the tasks need to search for one group of passages."""
 
-    items: list[Item]
+    items: list[Item]  # all items of the pass
     owner: np.ndarray  # item of each passage
     features: dict[bytes, int]
     weights: np.ndarray  # inverse document frequency of each feature
@@ -106,65 +111,43 @@ def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> tuple[Count
     return frequencies, frequencies.pop(None, 0)
 
 
-def latent_basis(passages: DataFrame, width: int, rank: int, rounds: int = 3) -> np.ndarray:
-    """Leading right singular vectors of the passages' vectors (``features``, ``values``), as columns.
-
-    Each round multiplies a block of vectors by the matrix and its transpose,
-    task by task, and makes the block orthogonal again.
-    """
-    block = np.random.default_rng(1).standard_normal((width, rank + 8)).astype(np.float32)
-    for _ in range(rounds):
-        shared = passages.sparkSession.sparkContext.broadcast(np.linalg.qr(block)[0])
-
-        def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            sums: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for features, values in zip(*(column.to_pylist() for column in batch.columns)):
-                    values = np.array(values, np.float32)
-                    product = values @ shared.value[features]
-                    for feature, value in zip(features, values):
-                        sums[feature] = sums.get(feature, 0) + value * product
-            if sums:
-                yield pa.RecordBatch.from_pydict({"feature": pa.array(list(sums), pa.int64()),
-                                                  "row": pa.array([row.tolist() for row in sums.values()])})
-
-        products = (passages.mapInArrow(multiply, "feature long, row array<double>").groupBy("feature")
-                    .agg(F.collect_list("row").alias("rows"))
-                    .select("feature", F.aggregate(F.slice("rows", 2, F.size("rows")), F.get("rows", F.lit(0)),
-                                                   lambda a, b: F.zip_with(a, b, lambda x, y: x + y))))
-        block = np.zeros_like(block)
-        for feature, row in products.collect():
-            block[feature] = row
-    return np.linalg.svd(block, full_matrices=False)[0][:, :rank]
-
-
-def build_index(docs: DataFrame, items: list[Item]) -> Index:
+def latent_basis(passages: list[list[int]], weights: np.ndarray) -> np.ndarray:
+    """Right singular vectors of a group's vectors, as columns, from the products of its passages with each other."""
+    matrix = np.zeros((len(passages), len(weights)))
+    for row, own in zip(matrix, passages):
+        row[own] = weights[own]
+    squares, vectors = np.linalg.eigh(matrix @ matrix.T)
+    held = squares > 1e-9 * squares[-1]  # the others stand for repeated passages
+    return (matrix.T @ (vectors[:, held] / np.sqrt(squares[held]))).astype(np.float32)
+
+
+def build_indexes(docs: DataFrame, items: list[Item]) -> list[Index]:
+    """An index for each group of passages."""
     passages = [(number, item.words[start:start + PASSAGE]) for number, item in enumerate(items)
                 for start in range(0, max(len(item.words) - PASSAGE // 2, 1), PASSAGE)]
     frequencies, n_docs = document_frequencies(docs, {word for item in items for word in item.words})
-    chosen = set()
-    for _, words in passages:
-        by_rarity = sorted(set(words), key=lambda word: (frequencies[word], word))
-        chosen.update(by_rarity[:RAREST])
-        chosen.update(word for word in by_rarity if frequencies[word] <= max(COMMON * n_docs, FEW_DOCUMENTS))
-    features = {word: number for number, word in enumerate(sorted(chosen))}
-    weights = np.array([math.log((1 + n_docs) / (1 + frequencies[word])) + 0.1 for word in features], np.float32)
-    rows = []
-    for _, words in passages:
-        own = sorted({features[word] for word in words if word in features})
-        rows.append((own, weights[own].tolist()))
-    spark = docs.sparkSession
-    matrix = spark.createDataFrame(rows, "features array<long>, values array<double>")
-    basis = latent_basis(matrix, len(features), min(RANK, len(rows), len(features)))
-    latent = np.stack([np.array(values) @ basis[own] for own, values in rows])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return Index(items, np.array([number for number, _ in passages]), features, weights,
-                 basis.astype(np.float32), latent.astype(np.float32),
-                 np.array([np.square(values).sum() for _, values in rows]))
+    size = math.ceil(len(passages) / math.ceil(len(passages) / GROUP))
+    indexes = []
+    for first in range(0, len(passages), size):
+        group = passages[first:first + size]
+        chosen = set()
+        for _, words in group:
+            by_rarity = sorted(set(words), key=lambda word: (frequencies[word], word))
+            chosen.update(by_rarity[:RAREST])
+            chosen.update(word for word in by_rarity if frequencies[word] <= max(COMMON * n_docs, FEW_DOCUMENTS))
+        features = {word: number for number, word in enumerate(sorted(chosen))}
+        weights = np.array([math.log((1 + n_docs) / (1 + frequencies[word])) + 0.1 for word in features], np.float32)
+        rows = [sorted({features[word] for word in words if word in features}) for _, words in group]
+        basis = latent_basis(rows, weights)
+        latent = np.stack([weights[own] @ basis[own] for own in rows])
+        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        indexes.append(Index(items, np.array([number for number, _ in group]), features, weights, basis, latent,
+                             np.array([np.square(weights[own]).sum() for own in rows])))
+    return indexes
 
 
 def candidates(words: list[bytes], index: Index) -> set[tuple[int, int]]:
-    """Items with a passage close to a window, and the windows' first words."""
+    """Items with a passage close to a window or half in it, and the windows' first words."""
     at = [i for i, word in enumerate(words) if word in index.features]
     if not at:
         return set()
@@ -175,10 +158,11 @@ def candidates(words: list[bytes], index: Index) -> set[tuple[int, int]]:
     energy = np.append(0, np.cumsum(np.square(weights, dtype=np.float64)))
     energy = energy[high] - energy[low]
     heavy = energy >= WEIGHT ** 2 * index.energy.min()
+    held = HELD * np.sqrt(index.energy)
     found = set()
     for start, first, last, weight in zip(starts[heavy].tolist(), low[heavy], high[heavy], energy[heavy]):
         vector = weights[first:last] @ index.basis[own[first:last]]
-        near = index.latent @ vector >= COSINE * np.linalg.norm(vector)
+        near = index.latent @ vector >= np.minimum(COSINE * np.linalg.norm(vector), held)
         found.update((int(item), start) for item in index.owner[near & (weight >= WEIGHT ** 2 * index.energy)])
     return found
 
@@ -197,14 +181,15 @@ def covered(words: list[bytes], start: int, item: Item, features: dict[bytes, in
             common_length(answer, near) / len(answer) if answer else 1.0, begin)
 
 
-def leaks_in(text: bytes | None, index: Index) -> dict[int, tuple[float, float, int]]:
+def leaks_in(text: bytes | None, indexes: list[Index]) -> dict[int, tuple[float, float, int]]:
     """The items that a text gives away, with the best shares of item and answer."""
     words, best = plain_words(text), {}
-    for number, start in candidates(words, index):
-        found = covered(words, start, index.items[number], index.features)
-        share, answer, _ = found
-        if (share >= COPY or min(share, answer) >= PARAPHRASE) and found > best.get(number, (0.0,)):
-            best[number] = found
+    for index in indexes:
+        for number, start in candidates(words, index):
+            found = covered(words, start, index.items[number], index.features)
+            share, answer, _ = found
+            if (share >= COPY or min(share, answer) >= PARAPHRASE) and found > best.get(number, (0.0,)):
+                best[number] = found
     return best
 
 
@@ -220,14 +205,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                  for row in sorted(rows, key=lambda row: (row.item_id is None, row.item_id, row.text))
                  if (words := plain_words(bytes(row.text)))]
         if items:
-            shared = docs.sparkSession.sparkContext.broadcast(build_index(docs, items))
+            shared = docs.sparkSession.sparkContext.broadcast((items, build_indexes(docs, items)))
 
             def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-                index = shared.value
+                items, indexes = shared.value
                 for batch in batches:
-                    found = [(doc_id, index.items[number].item_id, *shares)
+                    found = [(doc_id, items[number].item_id, *shares)
                              for doc_id, text in zip(*(column.to_pylist() for column in batch.columns))
-                             for number, shares in leaks_in(text, index).items()]
+                             for number, shares in leaks_in(text, indexes).items()]
                     if found:
                         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
                         yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), kinds)],
