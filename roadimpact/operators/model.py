@@ -98,13 +98,13 @@ def fit_encoder(leveled: DataFrame, categorical: list[str] | None = None,
 class LeastSquaresFit:
     """Intercept and coefficients of an OLS fit over an array column of features."""
 
-    def __init__(self, intercept: float, coefficients: list[float], n: int):
+    def __init__(self, intercept: float | None, coefficients: list[float], n: int):
         self.intercept = intercept
         self.coefficients = coefficients
         self.n = n
 
     def predict_column(self, features: str = "x") -> Column:
-        out = F.lit(self.intercept)
+        out = F.lit(self.intercept).cast("double")
         for i, b in enumerate(self.coefficients):
             if b != 0.0:
                 out = out + F.col(features)[i] * F.lit(b)
@@ -123,11 +123,12 @@ def fit_least_squares(rows: DataFrame, features: str = "x", label: str = "value"
     row (one-hot blocks are sparse: one entry per block), keyed by (i, j), so
     the result is (p + 1)^2 numbers whatever the row count.  The system is
     Jacobi-scaled and solved with a pseudo-inverse: the minimum-norm solution
-    when the design is singular.
+    when the design is singular.  Without rows there is no intercept and no
+    coefficient, and every prediction is null.
     """
     first = rows.select(F.size(features).alias("p")).first()
     if first is None:
-        raise ValueError("no rows to fit")
+        return LeastSquaresFit(None, [], 0)
     p = int(first["p"])
     grouped = rows.groupBy(features).agg(F.count(F.lit(1)).cast("double").alias("n"),
                                          F.sum(label).alias("sy"))

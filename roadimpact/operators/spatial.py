@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from roadimpact.functions.geo import (direction_word, grid_column_width, grid_row_height,
                                       haversine_m, is_upstream, opposite_word)
+from roadimpact.functions.timecols import epoch_micros, time_bucket
 from roadimpact.operators.crashes import distinct_reports
 
 DEFAULT_MAX_M = 500.0
@@ -36,29 +37,41 @@ def direction_words(sensors: DataFrame) -> DataFrame:
                           opposite_word(word).alias("opposite_direction"))
 
 
-def _grid_sensors(sensors: DataFrame, row_h: float, max_m: float, box_deg: float) -> DataFrame:
+def in_cell(points: DataFrame, lat: str, lng: str, max_m: float, box_deg: float) -> DataFrame:
+    """Points with the grid cell that holds them, as ``g_row`` and ``g_col``."""
+    row_h = grid_row_height(max_m, box_deg)
+    rows = points.withColumn("g_row", F.floor(F.col(lat) / F.lit(row_h)))
+    width = grid_column_width(F.col("g_row"), row_h, max_m, box_deg)
+    return rows.withColumn("g_col", F.floor(F.col(lng) / width))
+
+
+def in_neighbour_cells(points: DataFrame, lat: str, lng: str, max_m: float, box_deg: float) -> DataFrame:
+    """Each point once for each of the 3 x 3 cells around it, which hold all points within ``max_m``."""
     offsets = F.sequence(F.lit(-1), F.lit(1))
+    row_h = grid_row_height(max_m, box_deg)
+    rows = (points.withColumn("d_row", F.explode(offsets))
+            .withColumn("g_row", F.floor(F.col(lat) / F.lit(row_h)) + F.col("d_row")))
+    width = grid_column_width(F.col("g_row"), row_h, max_m, box_deg)
+    return (rows.withColumn("d_col", F.explode(offsets))
+            .withColumn("g_col", F.floor(F.col(lng) / width) + F.col("d_col"))
+            .drop("d_row", "d_col"))
+
+
+def _grid_sensors(sensors: DataFrame, max_m: float, box_deg: float) -> DataFrame:
     s = (sensors.select(F.col("ID"), F.col("Fwy").alias("lg_road"),
                         direction_word("Direction").alias("word"),
                         F.col("Lat").alias("lg_lat"), F.col("Lng").alias("lg_lng"))
          .filter(F.col("word").isNotNull() & F.col("lg_lat").isNotNull() & F.col("lg_lng").isNotNull()))
-    s = (s.withColumn("d_row", F.explode(offsets))
-         .withColumn("g_row", F.floor(F.col("lg_lat") / F.lit(row_h)) + F.col("d_row")))
-    width = grid_column_width(F.col("g_row"), row_h, max_m, box_deg)
-    return (s.withColumn("d_col", F.explode(offsets))
-            .withColumn("g_col", F.floor(F.col("lg_lng") / width) + F.col("d_col"))
-            .drop("d_row", "d_col"))
+    return in_neighbour_cells(s, "lg_lat", "lg_lng", max_m, box_deg)
 
 
-def _grid_crashes(collisions: DataFrame, row_h: float, max_m: float, box_deg: float) -> DataFrame:
+def _grid_crashes(collisions: DataFrame, max_m: float, box_deg: float) -> DataFrame:
     c = (distinct_reports(collisions.select("case_id", "latitude", "longitude", "direction"))
          .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                  & F.col("direction").isNotNull())
          .select("case_id", F.col("direction"), F.col("latitude").alias("sw_lat"),
                  F.col("longitude").alias("sw_lng")))
-    c = c.withColumn("g_row", F.floor(F.col("sw_lat") / F.lit(row_h)))
-    width = grid_column_width(F.col("g_row"), row_h, max_m, box_deg)
-    return c.withColumn("g_col", F.floor(F.col("sw_lng") / width))
+    return in_cell(c, "sw_lat", "sw_lng", max_m, box_deg)
 
 
 def match_crashes_to_sensors(collisions: DataFrame, sensors: DataFrame,
@@ -69,9 +82,8 @@ def match_crashes_to_sensors(collisions: DataFrame, sensors: DataFrame,
     Columns: ID, case_id, lg_lat, lg_lng, lg_road, direction, sw_lat, sw_lng,
     distance_m; one row per matching (case_id, ID).
     """
-    row_h = grid_row_height(max_m, box_deg)
-    crashes = _grid_crashes(collisions, row_h, max_m, box_deg)
-    cells = _grid_sensors(sensors, row_h, max_m, box_deg)
+    crashes = _grid_crashes(collisions, max_m, box_deg)
+    cells = _grid_sensors(sensors, max_m, box_deg)
     cand = crashes.join(cells, (crashes["direction"] == cells["word"])
                         & (crashes["g_row"] == cells["g_row"]) & (crashes["g_col"] == cells["g_col"]))
     in_box = ((F.abs(F.col("lg_lat") - F.col("sw_lat")) < F.lit(box_deg))
@@ -111,6 +123,39 @@ def match_counts_by_radius(collisions: DataFrame, sensors: DataFrame,
     return wide.select(rows.alias("r")).select("r.max_m", "r.n_pairs", "r.n_cases")
 
 
+SECONDARY_WITHIN_S = 3 * 3600
+
+
+def secondary_crashes(events: DataFrame, within_s: int = SECONDARY_WITHIN_S, max_m: float = DEFAULT_MAX_M,
+                      box_deg: float = DEFAULT_BOX_DEG) -> DataFrame:
+    """Pairs of crashes on one travel direction, the later one upstream of the first soon after it.
+
+    One row per (first_case_id, case_id) where ``case_id`` happened more than 0
+    and at most ``within_s`` seconds later, in the box and at most ``max_m``
+    metres upstream.  A self-join keyed by direction, grid cell and time bucket:
+    the first crash stands in the cells around it, the later one in its own time
+    bucket and the one before, so crashes of a busy place meet only those of
+    about the same time.
+    """
+    placed = events.filter(F.col("event_time").isNotNull() & F.col("latitude").isNotNull()
+                           & F.col("longitude").isNotNull()).withColumn("bucket", time_bucket("event_time", within_s))
+    first = in_neighbour_cells(
+        placed.select(F.col("case_id").alias("first_case_id"), F.col("event_time").alias("first_time"), "direction",
+                      F.col("latitude").alias("first_lat"), F.col("longitude").alias("first_lng"), "bucket"),
+        "first_lat", "first_lng", max_m, box_deg)
+    later = in_cell(placed, "latitude", "longitude", max_m, box_deg).withColumn(
+        "bucket", F.explode(F.array(F.col("bucket"), F.col("bucket") - 1)))
+    gap = epoch_micros("event_time") - epoch_micros("first_time")
+    near = ((F.abs(F.col("latitude") - F.col("first_lat")) < F.lit(box_deg))
+            & (F.abs(F.col("longitude") - F.col("first_lng")) < F.lit(box_deg))
+            & is_upstream(F.col("direction"), "latitude", "longitude", "first_lat", "first_lng"))
+    return (first.join(later, ["direction", "g_row", "g_col", "bucket"])
+            .filter((gap > 0) & (gap <= F.lit(within_s * 1_000_000)) & near)
+            .select("first_case_id", "case_id", (gap / F.lit(60e6)).alias("minutes_after"),
+                    haversine_m("latitude", "longitude", "first_lat", "first_lng").alias("distance_m"))
+            .filter(F.col("distance_m") <= F.lit(float(max_m))))
+
+
 def case_sensor_times(pairs: DataFrame, collisions: DataFrame) -> DataFrame:
     """Each matched pair with its crash's date and time text, unchanged."""
     times = distinct_reports(collisions.select("case_id", "collision_date", "collision_time"))

@@ -1,6 +1,6 @@
 """Every job by name, for command-line runs and tests."""
 
-from roadimpact.plans import crash_jobs, feed_jobs, impact_jobs, model_jobs, panel_jobs, study_jobs
+from roadimpact.plans import crash_jobs, feed_jobs, impact_jobs, model_jobs, panel_jobs, run_jobs, study_jobs
 from roadimpact.streaming import crashes as crash_streams
 from roadimpact.streaming import feed as feed_streams
 
@@ -12,10 +12,12 @@ JOBS = {
     "case_sensor_times": crash_jobs.case_sensor_times,
     "nearest_sensor": crash_jobs.nearest_sensor,
     "match_counts_by_radius": crash_jobs.match_counts_by_radius,
+    "secondary_crashes": crash_jobs.secondary_crashes,
     "preview_topn": crash_jobs.preview_topn,
     "csv_roundtrip": crash_jobs.csv_roundtrip,
     "csv_parquet_report": crash_jobs.csv_parquet_report,
     "readings_upsert": feed_jobs.readings_upsert,
+    "readings_compact": feed_jobs.readings_compact,
     "readings_quarantine": feed_jobs.readings_quarantine,
     "clean_nonfinite": feed_jobs.clean_nonfinite,
     "readings_5min": feed_jobs.readings_5min,
@@ -41,6 +43,10 @@ JOBS = {
     "impact_by_hour": impact_jobs.impact_by_hour,
     "impact_by_weekday": impact_jobs.impact_by_weekday,
     "recovery_survival": impact_jobs.recovery_survival,
+    "crash_lost_traffic": impact_jobs.crash_lost_traffic,
+    "traffic_disruptions": impact_jobs.traffic_disruptions,
+    "crash_coverage": run_jobs.crash_coverage,
+    "impact_run": run_jobs.impact_run,
     "asof_check": impact_jobs.asof_check,
     "corr_input": study_jobs.corr_input,
     "corr_input_approx": study_jobs.corr_input_approx,
@@ -61,6 +67,7 @@ JOBS = {
     "value_regression": model_jobs.value_regression,
     "value_regression_metrics": model_jobs.value_regression_metrics,
     "value_regression_numeric": model_jobs.value_regression_numeric,
+    "impact_forecast": model_jobs.impact_forecast,
     "panel_to_long": panel_jobs.panel_to_long,
     "half_year_key": panel_jobs.half_year_key,
     "panel_index_split": panel_jobs.panel_index_split,

@@ -67,6 +67,12 @@ def match_counts_by_radius(spark: SparkSession, data_dir: str,
     return spatial.match_counts_by_radius(t["collisions"], t["sensor_meta"], radii)
 
 
+def secondary_crashes(spark: SparkSession, data_dir: str, within_s: int = spatial.SECONDARY_WITHIN_S,
+                      max_m: float = spatial.DEFAULT_MAX_M) -> DataFrame:
+    """Crashes upstream of an earlier one while its effects could still last."""
+    return spatial.secondary_crashes(crashes.crash_events(load(spark, data_dir)["collisions"]), within_s, max_m)
+
+
 def preview_topn(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """First n crash reports in case order, for a quick look."""
     cols = ["case_id", "collision_date", "collision_time", "latitude", "longitude", "direction", "primary_road"]

@@ -25,8 +25,8 @@ def curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.curate_readings(load(spark, data_dir)["detector_readings"])
 
 
-def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the curated table by calendar day of ingestion; return the table.
+def merged_readings(spark: SparkSession, data_dir: str) -> KeyedLog:
+    """The feed merged into a fresh curated table by calendar day of ingestion.
 
     Each ingestion day is one batch (its own log partition), all written by
     one distributed job; re-running a day rewrites only that day's partition
@@ -34,9 +34,23 @@ def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = load(spark, data_dir)["detector_readings"]
     store = readings_store(spark, f"{new_work_dir(spark, 'readings-upsert')}/curated")
-    store.merge_batches(raw.withColumn("ingest_day", F.date_format("ingested_at", "yyyy-MM-dd")),
-                        "ingest_day")
-    return store.current()
+    store.merge_batches(raw.withColumn("ingest_day", F.date_format("ingested_at", "yyyy-MM-dd")), "ingest_day")
+    return store
+
+
+def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into the curated table by calendar day of ingestion; return the table."""
+    return merged_readings(spark, data_dir).current()
+
+
+def readings_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed day by day, compact the curated table and count each day's rows as delivered and as stored."""
+    store = merged_readings(spark, data_dir)
+    store.compact()
+    day = F.to_date("ts").alias("day")
+    delivered = load(spark, data_dir)["detector_readings"].groupBy(day).agg(F.count(F.lit(1)).alias("n_delivered"))
+    kept = store.log().groupBy(day).agg(F.count(F.lit(1)).alias("n_stored"))
+    return delivered.join(kept, "day")
 
 
 def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadimpact.operators import align, crashes, impact, readings, spatial, windows
+from roadimpact.operators import align, crashes, impact, readings, spatial, typical, windows
 from roadimpact.plans import inputs
 from roadimpact.plans.outputs import published
 
@@ -117,6 +117,22 @@ def recovery_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.recovery_survival(inputs.pair_impact(spark, data_dir))
 
 
+def crash_lost_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles lost after each crash against the typical traffic of its sensors."""
+    grid, window, _ = inputs.history(spark, data_dir, matched_only=True)
+    return typical.lost_traffic(window, typical.typical_values(grid, window))
+
+
+def traffic_disruptions(spark: SparkSession, data_dir: str, min_readings: int = 3) -> DataFrame:
+    """Sustained traffic drops in the whole feed, and how many reported crashes could explain each."""
+    t = inputs.load(spark, data_dir)
+    grid, window, _ = inputs.history(spark, data_dir, matched_only=False)
+    found = inputs.stored(spark, typical.disruptions(grid, typical.typical_values(grid, window), min_readings))
+    events = crashes.crash_events(t["collisions"]).select("case_id", "event_time")
+    pairs = spatial.match_crashes_to_sensors(t["collisions"], t["sensor_meta"])
+    return typical.with_crashes(found, pairs.select("case_id", pairs["ID"].alias("sensor_id")).join(events, "case_id"))
+
+
 def asof_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matched pair: last reading before and first after the crash over the whole history."""
     t = inputs.load(spark, data_dir)
@@ -124,5 +140,6 @@ def asof_check(spark: SparkSession, data_dir: str) -> DataFrame:
     events = crashes.crash_events(t["collisions"]).select("case_id", "event_time")
     pair_events = (pairs.select("case_id", pairs["ID"].alias("sensor_id"))
                    .join(events, "case_id", "left"))
-    grid = readings.five_minute_flow(t["detector_readings"])
+    matched = pair_events.select("sensor_id").distinct()
+    grid = readings.five_minute_flow(t["detector_readings"].join(matched, "sensor_id", "left_semi"))
     return align.asof_before_after(pair_events, grid)

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadimpact.functions.timecols import ntz_literal
 from roadimpact.operators import align, crashes, impact, readings, spatial, windows
 from roadimpact.session import checkpoint_root, new_work_dir, prepare
 from roadimpact.sources import tables
@@ -38,29 +39,52 @@ def matched_pairs(spark: SparkSession, data_dir: str,
     return spatial.match_crashes_to_sensors(t["collisions"], t["sensor_meta"], max_m)
 
 
-def window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash windows over the 5-minute grid built from the raw feed.
+def stored_pair_events(spark: SparkSession, collisions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(case_id, sensor_id, event_time) of the matched pairs of usable crashes, stored."""
+    path = new_work_dir(spark, "pair-events")
+    windows.pair_events(pairs, crashes.crash_events(collisions)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def window_rows(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Crash windows over the 5-minute grid built from the raw feed, of all matched pairs or of those given.
 
     The matched pairs are stored first: they are few next to the feed, and tell
     which sensors, time buckets and time span of it are read and shuffled at all.
     """
     t = load(spark, data_dir)
-    pairs = spatial.match_crashes_to_sensors(t["collisions"], t["sensor_meta"])
-    events = crashes.crash_events(t["collisions"])
-    path = new_work_dir(spark, "pair-events")
-    windows.pair_events(pairs, events).write.mode("overwrite").parquet(path)
-    pair_events = spark.read.parquet(path)
+    if pairs is None:
+        pairs = spatial.match_crashes_to_sensors(t["collisions"], t["sensor_meta"])
+    pair_events = stored_pair_events(spark, t["collisions"], pairs)
     buckets = windows.with_buckets(pair_events)
     first, last = buckets.agg(F.min("lo"), F.max("hi")).first()
     feed = t["detector_readings"]
     if first is not None:  # readings move to a 5-minute mark at most 150 seconds away
         margin = timedelta(seconds=300)
-        feed = feed.filter(F.col("ts").between(F.lit(first - margin).cast("timestamp_ntz"),
-                                               F.lit(last + margin).cast("timestamp_ntz")))
+        # As text: a Python datetime would become an instant of the driver's own time zone.
+        feed = feed.filter(F.col("ts").between(ntz_literal(str(first - margin)), ntz_literal(str(last + margin))))
     grid = readings.five_minute_flow(feed, keep_bucket=True, wanted=buckets.select("sensor_id", "bucket").distinct())
     return windows.crash_window_from_events(pair_events, grid)
 
 
+def history(spark: SparkSession, data_dir: str, matched_only: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The 5-minute grid over the whole feed, the crash windows cut from it, and the matched pairs with their times.
+
+    The grid is stored, so the feed is read once however often its history is
+    used.  ``matched_only`` leaves sensors without any crash out of it.
+    """
+    t = load(spark, data_dir)
+    pairs = spatial.match_crashes_to_sensors(t["collisions"], t["sensor_meta"])
+    pair_events = stored_pair_events(spark, t["collisions"], pairs)
+    feed = t["detector_readings"]
+    if matched_only:
+        feed = feed.join(pair_events.select("sensor_id").distinct(), "sensor_id", "left_semi")
+    path = new_work_dir(spark, "traffic-grid")
+    readings.five_minute_flow(feed).write.parquet(path)
+    grid = spark.read.parquet(path)
+    return grid, windows.crash_window_from_events(pair_events, grid), pair_events
+
+
 def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return align.flag_crash_time(window_rows(spark, data_dir))
 

@@ -16,8 +16,15 @@ Batches are range partitioned on (batch, time column) before the write, so a
 small batch is one file while a batch holding a large share of the rows is
 split over several writers; each file is sorted by the time column, so
 Parquet row-group statistics let a reader interested in some days skip the
-rest of the log.  ``compact`` rewrites the current rows into a fresh
-log when the log grows long.
+rest of the log.
+
+A log of many batches holds many files and rows that later ones replaced, so
+``compact`` writes the current rows to a log of their own and then switches to
+it.  The switch is one small file, the list of versions; the highest version
+named there is in use.  So a reader sees the old log or the new one, both of
+which hold the same table, and a compaction that stops half-way leaves the old
+log in use.  Older versions stay on disk for readers that still use them; delete
+their folders when none does.  Merges and compactions must take turns.
 """
 
 from __future__ import annotations
@@ -26,7 +33,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from roadimpact.sources.tables import read_or_empty
+
+#: Batch that holds a compaction's rows; no other batch may have this name.
+COMPACTED = "_compacted"
 
 
 class KeyedLog:
@@ -40,6 +52,15 @@ class KeyedLog:
         self.day_of = day_of
         self.columns = [f.name for f in schema.fields]
 
+    def version(self) -> int:
+        """Number of compactions that the log in use has behind it."""
+        switches = read_or_empty(self.spark, f"{self.path}/versions", "version int")
+        return switches.agg(F.max("version")).first()[0] or 0
+
+    def log_path(self, version: int | None = None) -> str:
+        """Folder of the log in use, or of the given version."""
+        return f"{self.path}/log-{self.version() if version is None else version:06d}"
+
     def _reduce(self, df: DataFrame, extra: list[str]) -> DataFrame:
         others = [c for c in self.columns if c not in self.keys]
         order = self.order() + [F.col(c).desc_nulls_last() for c in others]
@@ -53,14 +74,17 @@ class KeyedLog:
 
     def merge_batches(self, rows: DataFrame, batch_col: str) -> None:
         """Merge several batches at once, ``batch_col`` naming each row's batch."""
+        self._write(rows, batch_col, self.log_path())
+
+    def _write(self, rows: DataFrame, batch_col: str, path: str) -> None:
         reduced = self._reduce(rows.select(*self.columns, F.col(batch_col).cast("string").alias("batch")),
                                ["batch"])
         (reduced.repartitionByRange("batch", self.day_of).sortWithinPartitions("batch", self.day_of)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.path))
+         .partitionBy("batch").parquet(path))
 
     def log(self, days: list[str] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
+        df = read_or_empty(self.spark, self.log_path(), StructType([*self.schema, StructField("batch", StringType())]))
         if days is not None:
             if not days:
                 return df.filter(F.lit(False)).select(*self.columns)
@@ -75,8 +99,9 @@ class KeyedLog:
         """One row per key: the winning row over all merged batches (optionally of some days)."""
         return self._reduce(self.log(days), []).select(*self.columns)
 
-    def compact(self, new_path: str) -> "KeyedLog":
-        """Write the current rows as a single-batch log at ``new_path`` and return it."""
-        fresh = KeyedLog(self.spark, new_path, self.schema, self.keys, self.order, self.day_of)
-        fresh.merge(self.current(), "compacted")
-        return fresh
+    def compact(self) -> None:
+        """Store the current rows alone, in files whose number follows from their size, and switch to them."""
+        version = self.version() + 1
+        self._write(self.current().withColumn("_batch", F.lit(COMPACTED)), "_batch", self.log_path(version))
+        self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").parquet(
+            f"{self.path}/versions")

@@ -41,6 +41,7 @@ def stream_crash_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream crash reports through the matcher; return the matched pairs."""
     prepare(spark)
     out = new_work_dir(spark, "crash-match-stream")
-    reports = crash_stream(spark, tables.stream_path(spark, data_dir, "collisions"))
+    reports = crash_stream(spark, tables.stream_path(spark, data_dir, "collisions",
+                                                           ["case_id", "latitude", "longitude", "direction"]))
     run_crash_matching(spark, reports, tables.read_sensor_meta(spark, data_dir), out)
     return spark.read.schema(schemas.MATCHED_PAIRS).parquet(f"{out}/pairs")

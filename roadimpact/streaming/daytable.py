@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+from roadimpact.sources.tables import read_or_empty
 
 _MARKER = "_marker"
 
@@ -44,8 +46,9 @@ class DayTable:
          .partitionBy("day").parquet(self.path))
 
     def read(self, days: list[str] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
+        df = read_or_empty(self.spark, self.path,
+                           StructType([*self.schema, StructField(_MARKER, BooleanType()), StructField("day", StringType())]))
         if days is not None:
-            df = df.filter(F.col("day").cast("string").isin(list(days)))
+            df = df.filter(F.col("day").isin(list(days)))
         return (df.filter(~F.col(_MARKER))
                 .select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]))

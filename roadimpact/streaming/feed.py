@@ -2,7 +2,8 @@
 
 A micro-batch of raw feed rows goes through these steps, each idempotent:
 
-1. merge into the curated readings log (``KeyedLog``, partition per batch);
+1. merge into the curated readings log (``KeyedLog``, partition per batch),
+   which is compacted after every hundredth batch;
 2. recompute the 5-minute values of the days the batch touched, from the
    curated rows of those days, and replace those days;
 3. recompute the crash-window rows of those days against the static crash
@@ -68,7 +69,7 @@ class FeedPipeline:
     """State of the incremental feed pipeline under one work folder."""
 
     def __init__(self, spark: SparkSession, work_dir: str, pair_events: DataFrame | None = None,
-                 with_windows: bool = False, with_deltas: bool = False):
+                 with_windows: bool = False, with_deltas: bool = False, compact_every: int = 100):
         self.spark = spark
         self.work_dir = work_dir
         self.store = readings_store(spark, f"{work_dir}/curated")
@@ -77,6 +78,7 @@ class FeedPipeline:
         self.deltas = DayTable(spark, f"{work_dir}/deltas", DELTA_SCHEMA, "event_time")
         self.with_windows = with_windows or with_deltas
         self.with_deltas = with_deltas
+        self.compact_every = compact_every
         if self.with_windows:
             if pair_events is None:
                 raise ValueError("window outputs need the crash pairs")
@@ -85,6 +87,8 @@ class FeedPipeline:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.store.merge(batch, f"{batch_id:012d}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self.store.compact()
         days = [r["d"] for r in batch.select(day_text(five_minute_mark("ts")).alias("d")).distinct().collect()]
         if not days:
             return
@@ -122,7 +126,8 @@ def _run_feed(spark: SparkSession, data_dir: str, name: str, **kw) -> FeedPipeli
     work = new_work_dir(spark, name)
     pe = _static_pair_events(spark, data_dir) if (kw.get("with_windows") or kw.get("with_deltas")) else None
     pipe = FeedPipeline(spark, work, pe, **kw)
-    pipe.run(feed_stream(spark, tables.stream_path(spark, data_dir, "detector_readings")))
+    pipe.run(feed_stream(spark, tables.stream_path(spark, data_dir, "detector_readings",
+                                                     schemas.DETECTOR_READINGS.fieldNames())))
     return pipe
 
 

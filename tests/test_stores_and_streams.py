@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from roadimpact import schemas
@@ -80,7 +81,7 @@ def test_stream_with_restart_equals_batch(spark):
     land = os.path.join(root, "landing")
     os.makedirs(land)
     staged = landing_files(spark, raw, os.path.join(root, "staging"))
-    pipe = FeedPipeline(spark, os.path.join(root, "work"))
+    pipe = FeedPipeline(spark, os.path.join(root, "work"), compact_every=4)
     ckpt = os.path.join(root, "work", "_ckpt")
     for i, (src, dst) in enumerate(staged):
         os.link(src, os.path.join(land, os.path.basename(dst)))
@@ -93,3 +94,47 @@ def test_stream_with_restart_equals_batch(spark):
     pipe.process(batch, 999_999)
     pipe.process(batch, 999_999)
     assert as_set(pipe.grid.read()) == want_grid
+
+
+def files_of(store):
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(store.log_path()) for name in names)
+
+
+def test_compaction_bounds_the_files_and_changes_no_row(spark):
+    raw = made_up_feed(spark)
+    want = as_set(readings.curate_readings(raw))
+    store = readings_store(spark, tempfile.mkdtemp() + "/log")
+    store.merge_batches(raw.withColumn("batch", F.pmod(F.hash("*"), F.lit(1000))), "batch")
+    before, files = store.current(), files_of(store)
+    assert files > 900 and store.log().count() > len(want)
+    store.compact()
+    assert files_of(store) <= 8 and store.log().count() == len(want)
+    assert as_set(before) == as_set(store.current()) == as_set(store.log()) == want
+    store.compact()
+    assert as_set(store.log()) == want
+    late = raw.limit(5).withColumn("ingested_at", F.expr("ingested_at + INTERVAL 9 DAYS")).withColumn("flow", F.lit(-1.0))
+    store.merge(late, "late")
+    store.merge(late, "late")
+    assert as_set(store.current()) == as_set(readings.curate_readings(raw.union(late)))
+
+
+@pytest.mark.parametrize("stop_at", ["rows", "switch"])
+def test_a_stopped_compaction_loses_nothing(spark, monkeypatch, stop_at):
+    raw = made_up_feed(spark, n=500)
+    path = tempfile.mkdtemp() + "/log"
+    store = readings_store(spark, path)
+    store.merge(raw.where("sensor_id = 1"), "a")
+    write = store._write
+
+    def stopped(rows, batch_col, to):
+        write(rows.where("flow > 100") if stop_at == "rows" else rows, batch_col, to)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(store, "_write", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        store.compact()
+    again = readings_store(spark, path)
+    again.merge(raw, "b")
+    assert as_set(again.current()) == as_set(readings.curate_readings(raw))
+    again.compact()
+    assert as_set(again.log()) == as_set(readings.curate_readings(raw))
