@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadimpact.llm import (decontamination, hidden_markov, language, line_dedup, near_duplicates, packing,
-                            token_counts, url_filter)
+from roadimpact.llm import (decontamination, hidden_markov, language, line_dedup, near_duplicates, packing, piece_bpe,
+                            token_counts, url_filter, vector_codes, whitening)
 from roadimpact.llm.text import table, tokenizer_file
 
 #: Written rules of the address filter: host and start of path, and the verdict.
@@ -73,3 +73,20 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is to a language model; a seventh of the documents is held out of its training."""
     docs = table(spark, data_dir, "documents", "doc_id", "text")
     return hidden_markov.score(docs.select("doc_id", (id_remainder(7) == 2).alias("held_out"), "text"), "not held_out")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four main directions of their spread, at unit variance."""
+    return whitening.whiten(table(spark, data_dir, "embeddings", "vec_id", "embedding"), components=4)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding compressed to eight bytes, with what that costs for it and for its label."""
+    codes = vector_codes.compress(table(spark, data_dir, "embeddings", "vec_id", "embedding", "label"))
+    return vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded with the sentencepiece vocabulary and decoded again."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    return piece_bpe.with_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
