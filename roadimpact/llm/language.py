@@ -110,23 +110,23 @@ def cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, sample_per_language: int = 1500, clusters: int = 6) -> LanguageModel:
-    """Learns from the columns ``doc_id``, ``text`` and ``lang``; rows without text or language are left out.
+    """Learns from the columns ``text`` and ``lang``; rows without text or language are left out.
 
     The document frequencies use every row.  The centroids use about
-    ``sample_per_language`` rows of each language, picked by a hash of the row.
+    ``sample_per_language`` rows of each language, picked by a hash of the text and each text once.
     A centroid that attracts more sampled texts of another language than of its
     own, as mislabelled texts make them, is dropped.  A quarter of the sample is
     kept out of the clustering and shows how far from its centroid a text may lie.
     """
-    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     weights = document_weights(labelled.select("text"))
     share = {lang: sample_per_language / n for lang, n in labelled.groupBy("lang").count().collect()}
     if not share:
         return LanguageModel(weights, np.zeros((0, WIDTH), np.float32), [], np.zeros(LENGTH_CLASSES))
     rates = labelled.sparkSession.createDataFrame(list(share.items()), "lang string, share double")
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
+    draw = F.pmod(F.xxhash64("text", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
     sample = (labelled.join(F.broadcast(rates), "lang")  # one row for each language
-              .where(draw < F.col("share"))
+              .where(draw < F.col("share")).dropDuplicates(["lang", "text"])
               .select("lang", "text", (F.pmod(F.xxhash64("text"), F.lit(4)) > 0).alias("clustered")))
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:

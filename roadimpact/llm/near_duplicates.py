@@ -2,13 +2,17 @@
 
 In each of several independent trees, documents branch again and again by the
 shingle that is least under the branch's own hash function.  Similar documents
-tend to choose the same path; others part within a few branches.  The number of
-branches grows with the logarithm of the collection and the number of trees
-follows from the recall wanted at the threshold itself.
-
-Documents with equal shingle sets are represented by one of them.  Nodes at the
-paths' ends are compared exhaustively by short signatures, which yields clusters
-that hold every likely link; full shingle sets are then compared within each
+tend to choose the same path; others part within a few branches.  The first
+branches, below which nodes would be large anyway, are taken in one step.  Their
+number grows with the logarithm of the collection and the number of trees follows
+from the recall wanted at the threshold itself.  After that only large nodes branch
+again, level by level.  Each document then takes several branches at once, so that
+similar ones rarely part.  A large node whose members mostly choose the same
+shingles holds copies and branches no further.
+
+Documents with equal shingle sets are represented by one of them.  Small nodes are
+compared exhaustively by short signatures, which yields clusters that hold every
+likely link; full shingle sets are then compared within each
 cluster, and only links confirmed there count.  Clusters of any size are dealt
 out to bounded blocks: central documents meet all blocks, and whatever isn't
 linked to a cluster's largest group is afterwards compared with all of it.  No
@@ -23,12 +27,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadimpact.llm.components import components
@@ -42,6 +48,10 @@ UNRELATED = 1 / 30
 RECALL = 0.999
 #: Members up to which a node counts as small.
 NODE_LIMIT = 64
+#: Branches that a document takes at once below a large node, and how often large nodes may branch.
+WIDTH, LEVELS = 3, 3
+#: Share of a large node's members that choose the same shingles if it holds copies.
+COPIES = 0.6
 #: Documents compared in one block.
 BLOCK = 1000
 #: Documents of a large cluster that meet all its blocks at first.
@@ -147,15 +157,45 @@ def grouped_by(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(tasks, key).sortWithinPartitions(key)
 
 
+@contextmanager
+def prefiltered_joins(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark drop rows by a Bloom filter of 8 MB at most before it shuffles them to meet a small, filtered side."""
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "100GB",
+              "expectedNumItems": "4000000", "numBits": "67108864"}
+    before = {name: spark.conf.get(prefix + name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(prefix + name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(prefix + name, value)
+
+
+def shared_nodes(members: DataFrame, path: str) -> DataFrame:
+    """Members of nodes that hold several documents, with the node's ``size`` and ``first`` document."""
+    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1")
+    # The condition holds for all stored nodes; it tells Spark that a filter made from them pays.
+    return stored(members.join(stored(nodes, f"{path}-nodes").where("size > 1"), "node"), path)
+
+
+def branched(large: DataFrame, sets: DataFrame, level: int, branches: int, functions: int) -> DataFrame:
+    """Members of large nodes on their next ``WIDTH`` branches, with the ``parent`` they come from."""
+    # Other trees' shingles serve as the next ones; a byte of each is in the signature.
+    at = [F.pmod((F.col("tree") + 1) * branches + level * WIDTH + i, F.lit(functions)) + 1 for i in range(WIDTH)]
+    chosen = F.array(*[F.xxhash64("node", F.lit(i), F.substring("signature", place, F.lit(1)))
+                       for i, place in enumerate(at)])
+    return (large.join(sets.select("doc_id", "signature"), "doc_id")
+            .select("doc_id", "tree", F.col("node").alias("parent"), "size", F.explode(chosen).alias("node")))
+
+
 def likely_links(sets: DataFrame, trees: int, branches: int, threshold: float, path: str) -> DataFrame:
     """Links ``a, b`` that connect all documents with similar signatures that share a node.
 
-    The shared nodes are stored at ``path``, so that Spark knows how few they are
-    before it moves any signature.
+    Each level is stored below ``path``, so that Spark knows how few nodes are
+    shared before it moves any signature.
     """
-    members = sets.select("doc_id", "signature", F.explode("nodes").alias("node"))
-    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1")
-    members = members.join(stored(nodes, path), "node")
     # A signature's share of equal bytes lies this close to the similarity but for one pair in ten thousand.
     least_share = threshold - 4 * math.sqrt(threshold * (1 - threshold) / (trees * branches))
 
@@ -169,15 +209,35 @@ def likely_links(sets: DataFrame, trees: int, branches: int, threshold: float, p
                 yield from ((ids[i], ids[r]) for i, r in enumerate(root) if i != r)
         return link_batches(links())
 
-    small = members.where(F.col("size") <= NODE_LIMIT).select("node", "doc_id", "signature")
-    small = grouped_by(small, "node").mapInArrow(compare, "a long, b long")
-    # So many documents on one path are copies of each other, or else part again when their sets are compared.
-    large = members.where(F.col("size") > NODE_LIMIT).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    return small.unionByName(large)
-
-
-def dealt_out(members: DataFrame) -> DataFrame:
-    """``doc_id, cell``: blocks of each ``cluster`` in which every ``central`` document meets every other document."""
+    links = []
+    members = sets.select("doc_id", F.posexplode("nodes").alias("tree", "node"))
+    for level in range(LEVELS + 1):
+        members = shared_nodes(members, f"{path}/level-{level}")
+        small = (members.where(F.col("size") <= NODE_LIMIT).join(sets.select("doc_id", "signature"), "doc_id")
+                 .select("node", "doc_id", "signature"))
+        links.append(grouped_by(small, "node").mapInArrow(compare, "a long, b long"))
+        large = members.where(F.col("size") > NODE_LIMIT)
+        if large.isEmpty():
+            break
+        if level == LEVELS:
+            copies = large
+        else:
+            next_level = stored(branched(large, sets, level, branches, trees * branches), f"{path}/branches-{level}")
+            favourites = (next_level.groupBy("parent", "node").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+                          .groupBy("parent").agg((F.max("n") / F.first("size")).alias("share")))
+            alike = stored(favourites.where(F.col("share") >= COPIES).select("parent"), f"{path}/copies-{level}")
+            copies = large.join(alike, F.col("node") == F.col("parent"), "left_semi")
+            members = next_level.join(alike, "parent", "left_anti").select("doc_id", "tree", "node")
+        links.append(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    return reduce(DataFrame.unionByName, links)
+
+
+def dealt_out(members: DataFrame, path: str) -> DataFrame:
+    """``doc_id, cell``: blocks of each ``cluster`` in which every ``central`` document meets every other document.
+
+    The clusters' sizes and then the cells are stored below ``path``: of known
+    size, few of them are broadcast and a large cluster isn't one task's work.
+    """
     sizes = members.groupBy("cluster").agg(
         F.ceil(F.count("*") / BLOCK).alias("blocks"),
         F.greatest(F.lit(1), F.ceil(F.count_if("central") / BLOCK)).alias("shares"))
@@ -187,8 +247,9 @@ def dealt_out(members: DataFrame) -> DataFrame:
     cells = F.transform(up_to("shares"), lambda share: F.struct(share.alias("share"), own_block.alias("block")))
     as_central = F.transform(up_to("blocks"), lambda block: F.struct(own_share.alias("share"), block.alias("block")))
     cells = F.when(F.col("central") & (F.col("blocks") > 1), F.array_union(cells, as_central)).otherwise(cells)
-    return (members.join(sizes, "cluster").select("doc_id", "cluster", F.explode(cells).alias("cell"))
-            .select("doc_id", F.xxhash64("cluster", "cell").alias("cell")))
+    return stored(members.join(stored(sizes, f"{path}-sizes"), "cluster")
+                  .select("doc_id", "cluster", F.explode(cells).alias("cell"))
+                  .select("doc_id", F.xxhash64("cluster", "cell").alias("cell"), F.lit(1).alias("wanted")), path)
 
 
 def connect(sets: list[np.ndarray], threshold: float) -> list[int]:
@@ -233,7 +294,8 @@ def confirmed_links(docs: DataFrame, cells: DataFrame, size: int, threshold: flo
                 yield from ((ids[i], ids[r]) for i, r in enumerate(first) if i != r)
         return link_batches(links())
 
-    texts = docs.join(cells, "doc_id").select("cell", "doc_id", F.col("text").cast("binary"))
+    # The condition holds for all cells; it tells Spark that a filter made from them pays.
+    texts = docs.join(cells.where("wanted = 1"), "doc_id").select("cell", "doc_id", F.col("text").cast("binary"))
     return grouped_by(texts, "cell").mapInArrow(compare, "a long, b long")
 
 
@@ -242,40 +304,44 @@ def stored(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
-
-    A component is named by its smallest ``doc_id``, and that document is kept.
-    """
-    path = new_work_dir(docs.sparkSession, "near-duplicates")
-    docs = docs.select("doc_id", "text")
-    trees, branches = tree_plan(docs.count(), threshold)
-    all_sets = stored(sketches(docs, shingle_words, trees, branches), f"{path}/sketches")
-    known = all_sets.where("doc_id is not null and n_shingles > 0")
-    first = F.min(F.struct("doc_id", "signature", "nodes"))
-    sets = stored(known.groupBy("set_hash").agg(first.alias("first")).select("set_hash", "first.*"), f"{path}/sets")
-    likely = likely_links(sets, trees, branches, threshold, f"{path}/nodes")
-    clusters = components(likely).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    clusters = stored(clusters, f"{path}/clusters")
-
-    size = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
+def connected(docs: DataFrame, likely: DataFrame, shingle_words: int, threshold: float, path: str) -> DataFrame:
+    """``node, component``: what full shingle sets connect within the clusters of likely links."""
+    clusters = stored(likely.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), f"{path}/clusters")
+    size = stored(clusters.groupBy("cluster").agg(F.count("*").alias("size")), f"{path}/sizes")
     drawn: Column = F.pmod(F.xxhash64("doc_id", F.lit("central")), "size") < CENTRAL
-    cells = dealt_out(clusters.join(size, "cluster").withColumn("central", drawn & (F.col("size") > BLOCK)))
-    cells = stored(cells, f"{path}/cells")  # of known size, so that texts aren't shuffled to meet a few cells
+    cells = dealt_out(clusters.join(size, "cluster").withColumn("central", drawn & (F.col("size") > BLOCK)), f"{path}/cells")
     links = stored(confirmed_links(docs, cells, shingle_words, threshold), f"{path}/links")
     found = stored(components(links), f"{path}/found")
 
     # In clusters of several blocks, all outside the largest group still has to meet the other blocks.
-    large = size.where(F.col("size") > BLOCK).select("cluster")
+    large = stored(size.where(F.col("size") > BLOCK).select("cluster"), f"{path}/large")
     placed = (clusters.join(large, "cluster").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     main = (placed.groupBy("cluster", "component").count().groupBy("cluster")
             .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    rest = placed.join(main, "cluster").withColumn("central", F.col("component") != F.col("main"))
+    rest = placed.join(stored(main, f"{path}/main"), "cluster").withColumn("central", F.col("component") != F.col("main"))
     rest = stored(rest.select("doc_id", "cluster", "central"), f"{path}/rest")
-    if not rest.isEmpty():
-        more = confirmed_links(docs, stored(dealt_out(rest), f"{path}/more-cells"), shingle_words, threshold)
-        found = components(links.unionByName(stored(more, f"{path}/more-links")))
+    if rest.isEmpty():
+        return found
+    more = confirmed_links(docs, dealt_out(rest, f"{path}/more-cells"), shingle_words, threshold)
+    return components(links.unionByName(stored(more, f"{path}/more-links")))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
+
+    A component is named by its smallest ``doc_id``, and that document is kept.
+    """
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
+    path = new_work_dir(spark, "near-duplicates")
+    trees, branches = tree_plan(docs.count(), threshold)
+    all_sets = stored(sketches(docs, shingle_words, trees, branches), f"{path}/sketches")
+    known = all_sets.where("doc_id is not null and n_shingles > 0")
+    first = F.min(F.struct("doc_id", "signature", "nodes"))
+    sets = stored(known.groupBy("set_hash").agg(first.alias("first")).select("set_hash", "first.*"), f"{path}/sets")
+    with prefiltered_joins(spark):
+        likely = stored(likely_links(sets, trees, branches, threshold, f"{path}/nodes"), f"{path}/likely")
+        found = connected(docs, components(likely), shingle_words, threshold, path)
 
     named = (sets.select("set_hash", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
              .select("set_hash", F.coalesce("component", "doc_id").alias("component")))

@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 from roadimpact.llm.text import Memo
 
 WORD_MARK = "▁"
-#: Words longer than this aren't remembered.
-LONGEST_REMEMBERED = 40
 
 
 class PieceEncoder:
@@ -46,11 +44,15 @@ class PieceEncoder:
             raise ValueError("the vocabulary needs a token for each byte, and no unused pieces")
         self.ids = {library.id_to_piece(i): i for i in ids
                     if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))}
-        self.costs = {piece: -library.get_score(i) for piece, i in self.ids.items()}
+        scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
+        places = {score: place for place, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.ranks = {piece: places[score] for piece, score in scores.items()}
         self.pairs = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.digits = [str(i) for i in ids]
-        crossing = any(re.search(f"[^{WORD_MARK}]{WORD_MARK}", piece) for piece in self.ids)
-        self.parts = re.compile(r"(?s).+" if crossing else f"{WORD_MARK}*[^{WORD_MARK}]+|{WORD_MARK}+")
+        # Characters that no piece joins to others stand alone, and words end before the next mark.
+        joined = re.escape("".join(sorted(set("".join(self.pairs)) - {WORD_MARK})))
+        crossing = any(pair[0] != WORD_MARK and pair[1] == WORD_MARK for pair in self.pairs)
+        self.parts = re.compile(r"(?s).+" if crossing else f"(?s){WORD_MARK}*[{joined}]+|{WORD_MARK}+|.")
         self.seen, self.blocks = Memo(self.merge), Memo(self.merge_block)
 
     def encode(self, text: str | None) -> list[int]:
@@ -59,39 +61,47 @@ class PieceEncoder:
         self.seen.trim()
         self.blocks.trim()
         parts = self.parts.findall(self.library.normalize(text))
-        return list(chain.from_iterable([self.seen[part] if len(part) <= LONGEST_REMEMBERED else self.merge(part)
-                                         for part in parts]))
+        return list(chain.from_iterable(map(self.seen.__getitem__, parts)))
 
     def merge(self, part: str) -> tuple[int, ...]:
         """Ids of one part of a text, cut further between characters that are neighbours in no piece."""
         pairs, start, found = self.pairs, 0, []
         for end in range(1, len(part) + 1):
             if part[end - 1:end + 1] not in pairs:  # so is the last character alone
-                block = part[start:end]
-                found += self.blocks[block] if end - start <= LONGEST_REMEMBERED else self.merge_block(block)
+                found += self.blocks[part[start:end]]
                 start = end
         return tuple(found)
 
     def merge_block(self, part: str) -> list[int]:
-        costs, length = self.costs, len(part)
-        ends = list(range(1, length + 1))  # end of the symbol that starts here, 0 inside a symbol
+        rank_of, length = self.ranks.get, len(part)
+        ends = list(range(1, length + 1))  # end of the symbol that starts here
         before = list(range(-1, length))  # start of the symbol before the one that starts here
-        agenda = [(costs[part[i:i + 2]], i, i + 1, i + 2) for i in range(length - 1) if part[i:i + 2] in costs]
+        ranks = [rank_of(part[i:i + 2], -1) for i in range(length - 1)] + [-1]  # of each symbol joined to the next
+        agenda = [rank * length + left for left, rank in enumerate(ranks) if rank >= 0]
         heapify(agenda)
         while agenda:
-            _, left, right, end = heappop(agenda)
-            if ends[left] != right or ends[right] != end:
+            rank, left = divmod(heappop(agenda), length)
+            if ranks[left] != rank:
                 continue  # one of the two has been joined to another symbol since
-            ends[left], ends[right], before[end] = end, 0, left
-            if end < length and (joined := part[left:ends[end]]) in costs:
-                heappush(agenda, (costs[joined], left, end, ends[end]))
-            if left and (joined := part[before[left]:end]) in costs:
-                heappush(agenda, (costs[joined], before[left], left, end))
+            right = ends[left]
+            end = ends[left] = ends[right]
+            ranks[right] = ranks[left] = -1
+            if end < length:
+                before[end] = left
+                ranks[left] = rank = rank_of(part[left:ends[end]], -1)
+                if rank >= 0:
+                    heappush(agenda, rank * length + left)
+            if left:
+                left = before[left]
+                ranks[left] = rank = rank_of(part[left:end], -1)
+                if rank >= 0:
+                    heappush(agenda, rank * length + left)
         found: list[int] = []
         start = 0
         while start < length:
             symbol = part[start:ends[start]]
-            found += [self.ids[symbol]] if symbol in costs else [self.bytes[byte] for byte in symbol.encode()]
+            known = self.ids.get(symbol)
+            found += [self.bytes[byte] for byte in symbol.encode()] if known is None else [known]
             start = ends[start]
         return found
 

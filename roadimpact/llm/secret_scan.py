@@ -1,13 +1,14 @@
 """Finds secrets in documents and tells them from strings that only look like one.
 
-A candidate is a run of at least 12 letters, digits and the signs of base 64
-that holds a digit.  A random forest, trained from labelled findings, judges each
+A candidate is a run of letters, digits and the signs of base 64: at least 12 of
+them with a digit among them, at least 8 right after an equals sign or colon, or
+the form of a cloud access key.  A random forest, trained from labelled findings, judges each
 candidate by its length, how often it changes between kinds of characters, how
 much of it dictionary words cover, where the document comes from, and the words
 on either side.  The dictionary is every word that enough documents use.
 
-Null and empty texts have no candidates.  Without labelled findings of both
-kinds nothing can be learned, and ``fit`` says so with an error.
+Null and empty texts have no candidates.  Where all labelled findings are of one
+kind, that is the answer for every candidate; without any there is no answer.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIGNS = "A-Za-z0-9+/_-"
-CANDIDATE = f"(?<![{SIGNS}])(?=[A-Za-z+/_-]*+[0-9])[{SIGNS}]{{12,}}+=*+"
+LONG = f"(?=[A-Za-z+/_-]*+[0-9])[{SIGNS}]{{12,}}+"
+ASSIGNED = f"(?<=[=:] {{0,2}}[\"']?)[{SIGNS}]{{8,}}+"
+ACCESS_KEY = f"AKIA[A-Z2-7]{{16}}(?![{SIGNS}])"
+CANDIDATE = f"(?<![{SIGNS}])(?:{LONG}|{ASSIGNED}|{ACCESS_KEY})=*+"
 #: A step from one kind of character to another.
 TRANSITION = "(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"
 NUMBERS = ["length", "digits", "capitals", "transitions", "variety", "coverage"]
@@ -73,12 +77,15 @@ def with_coverage(found: DataFrame, words: DataFrame) -> DataFrame:
             .withColumn("coverage", F.coalesce(F.col("letters"), F.lit(0)) / F.col("length")).drop("letters"))
 
 
-def fit(labelled: DataFrame, trees: int = 40, depth: int = 8) -> PipelineModel:
-    """Trains the forest on candidates with an ``is_secret`` column; rows where it is null are left out."""
+def fit(labelled: DataFrame, trees: int = 40, depth: int = 8) -> PipelineModel | float | None:
+    """Trains the forest on candidates with an ``is_secret`` column; rows where it is null are left out.
+
+    Gives the one probability instead where the labels leave nothing to learn, or None without labels.
+    """
     labelled = labelled.where("is_secret is not null").withColumn("label", F.col("is_secret").cast("double"))
     counts = dict(labelled.groupBy("label").count().collect())
     if len(counts) < 2:
-        raise ValueError("the forest needs labelled findings that are secrets and ones that are not")
+        return next(iter(counts), None)
     share = min(1.0, TRAINING_ROWS / sum(counts.values()))
     draw = F.pmod(F.xxhash64("doc_id", "nth"), F.lit(1_000_000)) / 1_000_000
     return Pipeline(stages=[
@@ -88,7 +95,10 @@ def fit(labelled: DataFrame, trees: int = 40, depth: int = 8) -> PipelineModel:
     ]).fit(labelled.where(draw < share))
 
 
-def judge(found: DataFrame, model: PipelineModel) -> DataFrame:
-    """Adds ``probability`` of being a secret and the decision ``is_secret``."""
-    scored = model.transform(found).withColumn("probability", vector_to_array("probability")[1])
+def judge(found: DataFrame, model: PipelineModel | float | None) -> DataFrame:
+    """Adds ``probability`` of being a secret and the decision ``is_secret``, by what ``fit`` has learned."""
+    if isinstance(model, PipelineModel):
+        scored = model.transform(found).withColumn("probability", vector_to_array("probability")[1])
+    else:
+        scored = found.withColumn("probability", F.lit(model).cast("double"))
     return scored.withColumn("is_secret", F.col("probability") >= 0.5).select(*found.columns, "probability", "is_secret")

@@ -39,19 +39,23 @@ def words(text: bytes | None) -> list[bytes]:
 
 
 class Memo(dict):
-    """Remembers what ``compute`` gave for up to ``limit`` keys.
+    """Remembers what ``compute`` gave for up to ``limit`` keys of at most ``longest`` characters or bytes.
 
-    Words repeat heavily, so a worker computes each of them about once.
-    ``trim`` is called between documents and empties a full memory.
+    Words repeat heavily, so a worker computes each of them about once.  A longer
+    key is rarely a word, but may be a whole text without blanks.  ``trim`` is
+    called between documents and empties a full memory.
     """
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 400_000, longest: int = 100):
         super().__init__()
         self.compute = compute
         self.limit = limit
+        self.longest = longest
 
     def __missing__(self, key):
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= self.longest:
+            self[key] = value
         return value
 
     def trim(self) -> None:

@@ -53,3 +53,15 @@ def test_components(spark):
     got = {row.node: row.component for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100, 102: 100}
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_large_nodes_branch_until_they_are_small_or_hold_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_LIMIT", 3)
+    rng = random.Random(6)
+    common = [f"common{n}" for n in range(60)]
+    found = []
+    for _ in range(40):  # unlike documents that share a long passage, each with a near copy
+        own = common + [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        found += [" ".join(own), " ".join(own[:-1])]
+    found += [" ".join([*common, f"end{n}"]) for n in range(40)]  # one large group of near copies
+    check(spark, found, 2)
