@@ -6,7 +6,9 @@ they came with.
 
 A row without text is rejected by the first stage; rows without ``doc_id`` can be
 neither duplicates nor leaks of anything and stay; rows that share a ``doc_id``
-are one document and stay or go together.
+are one document and stay or go together.  Texts of any length are read whole.
+Columns beyond those of the documents table pass through, whatever their names,
+and an empty table gives empty results.
 """
 
 from __future__ import annotations
@@ -19,17 +21,24 @@ from roadimpact.llm.text import prepare_for_texts, table, tokenizer_file
 from roadimpact.session import new_work_dir
 
 
+def carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """The columns that an operator reads, and the whole row as one more, so that no name of its own can clash."""
+    return docs.select(*columns, F.struct("*").alias("document"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language that the labelled ones teach."""
     prepare_for_texts(spark)
-    judged = language.with_language(docs, language.fit(docs), out_col="found_language")
-    return judged.where("found_language.accepted").select(*docs.columns)
+    judged = language.with_language(carried(docs, "text"), language.fit(docs))
+    return judged.where("language.accepted").select("document.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes lines that many documents share out of all but one of them."""
-    return (line_dedup.drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    left = line_dedup.drop_shared_lines(carried(docs, "doc_id", "text"))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars).alias("document")
+                       ).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
