@@ -40,6 +40,14 @@ def align_on_flag(flagged: DataFrame) -> DataFrame:
                     minute_offset("Time", "event_time").alias("minute_diff")))
 
 
+def align_on_case(window: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Rows of sensors outside the match, aligned on the flagged time that their case has among matched sensors."""
+    times = flagged.filter(F.col("isCaseTime") == 1).groupBy("case_id").agg(F.max("Time").alias("event_time"))
+    return (window.drop("event_time").join(times, "case_id")
+            .select("Time", "value", "case_id", "sensor_id", "event_time",
+                    minute_offset("Time", "event_time").alias("minute_diff")))
+
+
 ASOF_BUCKET_SECONDS = 24 * 3600
 
 

@@ -57,6 +57,41 @@ def recovery_time(impact: DataFrame) -> DataFrame:
             .select("case_id", "sensor_id", "pre_mean", "ttr_minutes"))
 
 
+def queue_reach(impact: DataFrame, pairs: DataFrame, tolerance: float = RECOVERY_TOLERANCE) -> DataFrame:
+    """Per case: how far upstream sensors in a row were slowed, and when all of them had recovered.
+
+    A sensor is slowed when its traffic after the crash lies below the recovery
+    band.  The queue runs from the nearest sensor up to the first that isn't slowed;
+    sensors whose effect can't be measured are passed over.  ``clear_minutes`` is
+    null without a queue, or when part of it never recovered.
+    """
+    place = F.struct("distance_m", "sensor_id")
+    slowed = F.col("post_mean") < F.lit(1.0 - tolerance) * F.col("pre_mean")
+    measured = (impact.filter((F.col("n_pre") > 0) & (F.col("n_post") > 0))
+                .join(pairs.select("case_id", F.col("ID").alias("sensor_id"), "distance_m"), ["case_id", "sensor_id"]))
+    free = F.min(F.when(~slowed, place)).over(Window.partitionBy("case_id"))
+    queued = F.col("free").isNull() | (place < F.col("free"))
+    n_queue = F.count(F.when(queued, F.lit(1)))
+    cleared = F.count(F.when(queued, F.col("ttr_minutes"))) == n_queue
+    return (measured.withColumn("free", free).groupBy("case_id")
+            .agg(F.count(F.lit(1)).alias("n_sensors"), n_queue.alias("n_queue"),
+                 F.coalesce(F.max(F.when(queued, F.col("distance_m"))), F.lit(0.0)).alias("reach_m"),
+                 F.when(cleared, F.max(F.when(queued, F.col("ttr_minutes")))).alias("clear_minutes")))
+
+
+def net_effect(upstream: DataFrame, opposite: DataFrame) -> DataFrame:
+    """Per case with both: mean change upstream minus mean change on the opposite carriageway, sensors weighing alike."""
+    delta = F.col("post_mean") - F.col("pre_mean")
+
+    def side(impact: DataFrame, name: str) -> DataFrame:
+        return (impact.filter((F.col("n_pre") > 0) & (F.col("n_post") > 0)).groupBy("case_id")
+                .agg(F.count(F.lit(1)).alias(f"n_{name}"), F.avg(delta).alias(f"{name}_delta")))
+
+    return (side(upstream, "upstream").join(side(opposite, "opposite"), "case_id")
+            .select("case_id", "n_upstream", "n_opposite", "upstream_delta", "opposite_delta",
+                    (F.col("upstream_delta") - F.col("opposite_delta")).alias("net_effect")))
+
+
 def impact_profile(aligned: DataFrame) -> DataFrame:
     """Mean value at each minute offset over all crashes and sensors, ascending."""
     return (aligned.groupBy("minute_diff").agg(F.avg("value").alias("avg_value"))

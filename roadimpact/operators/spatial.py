@@ -74,6 +74,20 @@ def _grid_crashes(collisions: DataFrame, max_m: float, box_deg: float) -> DataFr
     return in_cell(c, "sw_lat", "sw_lng", max_m, box_deg)
 
 
+def _near(collisions: DataFrame, sensors: DataFrame, max_m: float, box_deg: float) -> DataFrame:
+    """Crashes with the sensors whose ``word`` is their direction, in the box and within ``max_m``."""
+    crashes = _grid_crashes(collisions, max_m, box_deg)
+    cand = crashes.join(sensors, (crashes["direction"] == sensors["word"])
+                        & (crashes["g_row"] == sensors["g_row"]) & (crashes["g_col"] == sensors["g_col"]))
+    in_box = ((F.abs(F.col("lg_lat") - F.col("sw_lat")) < F.lit(box_deg))
+              & (F.abs(F.col("lg_lng") - F.col("sw_lng")) < F.lit(box_deg)))
+    dist = haversine_m("lg_lat", "lg_lng", "sw_lat", "sw_lng")
+    return (cand.filter(in_box)
+            .select("ID", "case_id", "lg_lat", "lg_lng", "lg_road", crashes["direction"],
+                    "sw_lat", "sw_lng", dist.alias("distance_m"))
+            .filter(F.col("distance_m") <= F.lit(float(max_m))))
+
+
 def match_crashes_to_sensors(collisions: DataFrame, sensors: DataFrame,
                              max_m: float = DEFAULT_MAX_M,
                              box_deg: float = DEFAULT_BOX_DEG) -> DataFrame:
@@ -82,18 +96,15 @@ def match_crashes_to_sensors(collisions: DataFrame, sensors: DataFrame,
     Columns: ID, case_id, lg_lat, lg_lng, lg_road, direction, sw_lat, sw_lng,
     distance_m; one row per matching (case_id, ID).
     """
-    crashes = _grid_crashes(collisions, max_m, box_deg)
-    cells = _grid_sensors(sensors, max_m, box_deg)
-    cand = crashes.join(cells, (crashes["direction"] == cells["word"])
-                        & (crashes["g_row"] == cells["g_row"]) & (crashes["g_col"] == cells["g_col"]))
-    in_box = ((F.abs(F.col("lg_lat") - F.col("sw_lat")) < F.lit(box_deg))
-              & (F.abs(F.col("lg_lng") - F.col("sw_lng")) < F.lit(box_deg)))
     upstream = is_upstream(F.col("direction"), "lg_lat", "lg_lng", "sw_lat", "sw_lng")
-    dist = haversine_m("lg_lat", "lg_lng", "sw_lat", "sw_lng")
-    return (cand.filter(in_box & upstream)
-            .select("ID", "case_id", "lg_lat", "lg_lng", "lg_road", crashes["direction"],
-                    "sw_lat", "sw_lng", dist.alias("distance_m"))
-            .filter(F.col("distance_m") <= F.lit(float(max_m))))
+    return _near(collisions, _grid_sensors(sensors, max_m, box_deg), max_m, box_deg).filter(upstream)
+
+
+def opposite_sensors(collisions: DataFrame, sensors: DataFrame, max_m: float = DEFAULT_MAX_M,
+                     box_deg: float = DEFAULT_BOX_DEG) -> DataFrame:
+    """As ``match_crashes_to_sensors``, with the sensors of the opposite carriageway on both sides of the crash."""
+    across = _grid_sensors(sensors, max_m, box_deg).withColumn("word", opposite_word("word"))
+    return _near(collisions, across, max_m, box_deg)
 
 
 def nearest_sensor(pairs: DataFrame) -> DataFrame:

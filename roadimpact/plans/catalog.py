@@ -47,6 +47,8 @@ JOBS = {
     "traffic_disruptions": impact_jobs.traffic_disruptions,
     "crash_coverage": run_jobs.crash_coverage,
     "impact_run": run_jobs.impact_run,
+    "crash_queue_reach": impact_jobs.crash_queue_reach,
+    "crash_net_effect": impact_jobs.crash_net_effect,
     "asof_check": impact_jobs.asof_check,
     "corr_input": study_jobs.corr_input,
     "corr_input_approx": study_jobs.corr_input_approx,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadimpact.operators import align, crashes, impact, readings, spatial, typical, windows
 from roadimpact.plans import inputs
@@ -133,6 +134,27 @@ def traffic_disruptions(spark: SparkSession, data_dir: str, min_readings: int =
     return typical.with_crashes(found, pairs.select("case_id", pairs["ID"].alias("sensor_id")).join(events, "case_id"))
 
 
+def crash_queue_reach(spark: SparkSession, data_dir: str, max_m: float = 4000.0) -> DataFrame:
+    """How far upstream each crash slowed traffic, and when the slowed stretch had recovered."""
+    pairs = inputs.stored(spark, inputs.matched_pairs(spark, data_dir, max_m))
+    flagged = align.flag_crash_time(inputs.window_rows(spark, data_dir, pairs))
+    return impact.queue_reach(impact.pair_impact(align.align_on_flag(flagged)), pairs)
+
+
+def crash_net_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crash's effect upstream, less the change on the opposite carriageway at the same time."""
+    t = inputs.load(spark, data_dir)
+    sides = [match(t["collisions"], t["sensor_meta"]).select("case_id", "ID", F.lit(upstream).alias("upstream"))
+             for match, upstream in ((spatial.match_crashes_to_sensors, True), (spatial.opposite_sensors, False))]
+    pairs = inputs.stored(spark, sides[0].unionByName(sides[1]))
+    # Both sides are cut from the feed in one go, and told apart again by their pairs.
+    window = inputs.stored(spark, inputs.window_rows(spark, data_dir, pairs).join(
+        pairs.withColumnRenamed("ID", "sensor_id"), ["case_id", "sensor_id"]))
+    flagged = align.flag_crash_time(window.where("upstream"))
+    across = align.align_on_case(window.where("not upstream"), flagged)
+    return impact.net_effect(impact.pair_impact(align.align_on_flag(flagged)), impact.pair_impact(across))
+
+
 def asof_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matched pair: last reading before and first after the crash over the whole history."""
     t = inputs.load(spark, data_dir)

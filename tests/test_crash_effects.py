@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadimpact import schemas
-from roadimpact.operators import spatial, typical
+from roadimpact.operators import impact, spatial, typical
+from roadimpact.plans import impact_jobs
 from roadimpact.plans.model_jobs import forecast_later_cases
 
 T = dt.datetime
@@ -116,3 +117,54 @@ def test_forecast_learns_the_hour_from_earlier_cases_only(spark):
 def test_forecast_of_few_cases(spark, n, scored):
     pairs, reports = made_up_cases(spark, max(n, 1))
     assert forecast_later_cases(pairs.where(F.col("case_id") < n), reports).count() == scored
+
+
+EFFECTS = "case_id long, sensor_id long, n_pre long, n_post long, pre_mean double, post_mean double, ttr_minutes double"
+
+
+def test_queue_ends_at_the_first_sensor_that_is_not_slowed(spark):
+    rows = [(1, 1, 1, 1, 100.0, 60.0, 20.0), (1, 2, 1, 1, 100.0, 50.0, 45.0), (1, 3, 1, 1, 100.0, 90.0, 5.0),
+            (1, 4, 1, 1, 100.0, 10.0, 90.0), (1, 5, 1, 0, 100.0, None, None),  # the last can't be measured
+            (2, 1, 1, 1, 100.0, 100.0, 5.0), (3, 2, 1, 1, 100.0, 10.0, None), (3, 1, 1, 1, 100.0, 10.0, 10.0),
+            (4, 8, 1, 1, 100.0, 10.0, 10.0), (4, 7, 1, 1, 100.0, 95.0, 10.0)]  # two sensors at one distance
+    at = {1: 300.0, 2: 900.0, 3: 1500.0, 4: 2200.0, 5: 100.0, 7: 50.0, 8: 50.0}
+    pairs = spark.createDataFrame([(r[0], r[1], at[r[1]]) for r in rows], "case_id long, ID long, distance_m double")
+    found = impact.queue_reach(spark.createDataFrame(rows, EFFECTS), pairs)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 4, 2, 900.0, 45.0), (2, 1, 0, 0.0, None), (3, 2, 2, 900.0, None), (4, 2, 0, 0.0, None)]
+
+
+def made_up_road(spark, folder, after):
+    """A crash northward, a sensor upstream, two across and one too far; readings every 5 minutes (made up)."""
+    crash = T(2020, 1, 6, 8, 0)
+    blank = dict.fromkeys(schemas.COLLISIONS.fieldNames())
+    report = blank | {"case_id": 1, "collision_date": "2020-01-06", "collision_time": "08:00:00", "latitude": 34.0,
+                      "longitude": -118.0, "direction": "north"}
+    sensors = [(1, 33.999, "N"), (2, 33.999, "S"), (3, 34.001, "S"), (4, 34.01, "S"), (5, 34.001, "N")]
+    levels = {1: (100.0, 60.0), 2: (90.0, 80.0), 3: (50.0, 40.0), 4: (9.0, 1.0), 5: (9.0, 1.0)}
+    readings = [(s, crash + dt.timedelta(minutes=m), levels[s][m >= 0] + after * (m >= 0), 0.1, 60.0, crash)
+                for s in levels for m in range(-60, 65, 5)]
+    tables = {"collisions": ([tuple(report.values())] * 2, schemas.COLLISIONS),
+              "sensor_meta": ([(s, "I-1", d, 1, "x", lat, -118.0, 2, "ML") for s, lat, d in sensors], schemas.SENSOR_META),
+              "detector_readings": (readings, schemas.DETECTOR_READINGS)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("after", [0.0, 25.0])
+def test_net_effect_is_free_of_what_both_carriageways_share(spark, tmp_path, after):
+    folder = made_up_road(spark, tmp_path, after)
+    assert [tuple(r) for r in impact_jobs.crash_net_effect(spark, folder).collect()] == [
+        (1, 1, 2, -40.0 + after, -10.0 + after, -30.0)]
+
+
+def test_breakdowns_of_one_crash(spark, tmp_path):
+    folder = made_up_road(spark, tmp_path, 0.0)
+    summary = {"n_pairs": 1, "n_cases": 1, "mean_delta": -40.0, "n_recovered": 0, "mean_ttr": None}
+    assert impact_jobs.impact_by_hour(spark, folder).first().asDict() == {"crash_hour": 8} | summary
+    assert impact_jobs.impact_by_weekday(spark, folder).first().asDict() == {"weekday": 1} | summary
+    assert impact_jobs.impact_by_severity(spark, folder).first().asDict() == {
+        "collision_severity": None, "mean_party_count": None} | summary
+    survival = impact_jobs.recovery_survival(spark, folder).orderBy("minute").collect()
+    assert [tuple(r) for r in survival] == [(m, 1, 1, 1.0) for m in range(181)]
