@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadimpact.functions.timecols import add_seconds, epoch_seconds, time_bucket
+from roadimpact.functions.timecols import add_seconds, epoch_micros, epoch_seconds, from_epoch_seconds, time_bucket
 from roadimpact.operators.impact import RECOVERY_TOLERANCE
 
 STEP_SECONDS = 300
@@ -84,3 +84,28 @@ def with_crashes(found: DataFrame, pair_events: DataFrame, before_s: int = 3 * 3
               .groupBy("sensor_id", "start_time").agg(F.count_distinct("case_id").alias("n_crashes")))
     return (found.join(counts, ["sensor_id", "start_time"], "left")
             .withColumn("n_crashes", F.coalesce("n_crashes", F.lit(0).cast("long"))))
+
+
+def risk_by_level(grid: DataFrame, pair_events: DataFrame, levels: int = 10) -> DataFrame:
+    """How often crashes follow readings of each traffic level, against how often such readings occur.
+
+    A reading's level is the share of its sensor's readings with a smaller value,
+    in ``levels`` steps from 0.  A crash counts for the last reading before it at
+    each matched sensor, if that is at most one step old.  ``rel_risk`` 1 is as often
+    as by chance.
+    """
+    sensor = Window.partitionBy("sensor_id")
+    smaller = F.rank().over(sensor.orderBy("value")) - 1
+    # Times lie on 5-minute marks, so only the last mark before the crash can be recent enough.
+    mark = from_epoch_seconds(F.floor((epoch_micros("event_time") - 1) / F.lit(STEP_SECONDS * 1_000_000)) * STEP_SECONDS)
+    followed = pair_events.select("sensor_id", mark.alias("Time")).groupBy("sensor_id", "Time").agg(
+        F.count(F.lit(1)).alias("crashes"))
+    everything = Window.orderBy("level").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (grid.withColumn("level", F.floor(smaller * levels / F.count(F.lit(1)).over(sensor)).cast("int"))
+            .join(followed, ["sensor_id", "Time"], "left").groupBy("level")
+            .agg(F.count(F.lit(1)).alias("n_readings"), F.coalesce(F.sum("crashes"), F.lit(0)).alias("n_pairs"))
+            .withColumn("pairs", F.sum("n_pairs").over(everything))
+            .withColumn("readings", F.sum("n_readings").over(everything))
+            .select("level", "n_readings", "n_pairs",
+                    F.when(F.col("pairs") > 0, (F.col("n_pairs") / F.col("pairs"))
+                           / (F.col("n_readings") / F.col("readings"))).alias("rel_risk")))

@@ -49,6 +49,7 @@ JOBS = {
     "impact_run": run_jobs.impact_run,
     "crash_queue_reach": impact_jobs.crash_queue_reach,
     "crash_net_effect": impact_jobs.crash_net_effect,
+    "crash_risk_by_traffic": impact_jobs.crash_risk_by_traffic,
     "asof_check": impact_jobs.asof_check,
     "corr_input": study_jobs.corr_input,
     "corr_input_approx": study_jobs.corr_input_approx,
@@ -69,6 +70,7 @@ JOBS = {
     "value_regression": model_jobs.value_regression,
     "value_regression_metrics": model_jobs.value_regression_metrics,
     "value_regression_numeric": model_jobs.value_regression_numeric,
+    "traffic_forecast": model_jobs.traffic_forecast,
     "impact_forecast": model_jobs.impact_forecast,
     "panel_to_long": panel_jobs.panel_to_long,
     "half_year_key": panel_jobs.half_year_key,

@@ -155,6 +155,15 @@ def crash_net_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.net_effect(impact.pair_impact(align.align_on_flag(flagged)), impact.pair_impact(across))
 
 
+def crash_risk_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether crashes happen more often in heavy traffic than such traffic does."""
+    t = inputs.load(spark, data_dir)
+    pairs = spatial.match_crashes_to_sensors(t["collisions"], t["sensor_meta"])
+    events = crashes.crash_events(t["collisions"]).where("event_time is not null").select("case_id", "event_time")
+    pair_events = pairs.select("case_id", pairs["ID"].alias("sensor_id")).join(events, "case_id")
+    return typical.risk_by_level(readings.five_minute_flow(t["detector_readings"]), pair_events)
+
+
 def asof_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matched pair: last reading before and first after the crash over the whole history."""
     t = inputs.load(spark, data_dir)

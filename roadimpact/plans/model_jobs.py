@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadimpact.operators import crashes, forecast, model
+from roadimpact.operators import crashes, forecast, model, readings, traffic_forecast as flow_model
 from roadimpact.plans import inputs
 from roadimpact.plans.outputs import published, report
 from roadimpact.schemas import MODEL_TABLE_ATTRIBUTES
@@ -87,3 +87,17 @@ def forecast_later_cases(pairs: DataFrame, collisions: DataFrame) -> DataFrame:
     metrics = model.regression_metrics(scored.withColumnRenamed("delta_value", "value")).first()
     report(spark, path, **metrics.asDict())
     return scored
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's traffic on the last fifth of the days, forecast an hour ahead; its error stays in a report."""
+    path = new_work_dir(spark, "traffic-forecast")
+    readings.five_minute_flow(inputs.load(spark, data_dir)["detector_readings"]).write.parquet(f"{path}/grid")
+    grid = spark.read.parquet(f"{path}/grid")
+    day = flow_model.first_scored_day(grid)
+    if day is None:
+        return grid.limit(0).select("sensor_id", "Time", "value", F.lit(0.0).alias("prediction"))
+    flow_model.forecast(grid, day).write.parquet(f"{path}/rows")
+    scored = spark.read.parquet(f"{path}/rows")
+    report(spark, path, **model.regression_metrics(scored).first().asDict())
+    return scored

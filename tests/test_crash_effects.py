@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadimpact import schemas
-from roadimpact.operators import impact, spatial, typical
+from roadimpact.operators import impact, spatial, traffic_forecast, typical
 from roadimpact.plans import impact_jobs
 from roadimpact.plans.model_jobs import forecast_later_cases
 
@@ -168,3 +168,35 @@ def test_breakdowns_of_one_crash(spark, tmp_path):
         "collision_severity": None, "mean_party_count": None} | summary
     survival = impact_jobs.recovery_survival(spark, folder).orderBy("minute").collect()
     assert [tuple(r) for r in survival] == [(m, 1, 1, 1.0) for m in range(181)]
+
+
+def test_risk_by_traffic_level(spark):
+    at = [T(2020, 1, 1, 8) + dt.timedelta(minutes=5 * k) for k in range(4)]
+    grid = spark.createDataFrame([(1, t, v) for t, v in zip(at, (5.0, 5.0, 7.0, 9.0))], GRID)
+    # Before the second reading, right at the third, 5 minutes after the last, and a second later still.
+    times = [at[1], at[2], at[3] + dt.timedelta(minutes=5), at[3] + dt.timedelta(minutes=5, seconds=1)]
+    events = spark.createDataFrame([(i, 1, t) for i, t in enumerate(times)], "case_id long, sensor_id long, event_time timestamp_ntz")
+    found = sorted(tuple(r) for r in typical.risk_by_level(grid, events).collect())
+    assert found == [(0, 2, 2, pytest.approx(4 / 3)), (5, 1, 0, 0.0), (7, 1, 1, pytest.approx(4 / 3))]
+    assert {r.rel_risk for r in typical.risk_by_level(grid, events.limit(0)).collect()} == {None}
+
+
+def test_traffic_forecast_looks_at_nothing_later_than_an_hour_before(spark):
+    rng = np.random.default_rng(4)
+    course = rng.uniform(10, 200, 24)
+    days = [T(2020, 3, 1) + dt.timedelta(days=k) for k in range(40)]
+    rows = [(s, day + dt.timedelta(hours=h), float(course[h])) for s in (1, 2) for day in days for h in range(24)]
+    rows += [(3, days[-1] + dt.timedelta(hours=h), float(course[h])) for h in (5, 20)]  # a new sensor
+    grid = spark.createDataFrame(rows, GRID)
+    start = traffic_forecast.first_scored_day(grid)
+    assert start == days[32].date() and traffic_forecast.first_scored_day(grid.where("Time < '2020-03-05'")) is None
+    found = {(r.sensor_id, r.Time): r.prediction for r in traffic_forecast.forecast(grid, start).collect()}
+    scored = {(s, t): v for s, t, v in rows if t >= days[32]}
+    assert found.keys() == scored.keys()
+    error = math.sqrt(np.mean([(found[k] - v) ** 2 for k, v in scored.items()]))
+    assert error <= 0.5 * course.std()
+    cut = days[35] + dt.timedelta(hours=12)
+    changed = grid.withColumn("value", F.when(F.col("Time") >= F.lit(str(cut)).cast("timestamp_ntz"), 9999.0).otherwise(F.col("value")))
+    again = {(r.sensor_id, r.Time): r.prediction for r in traffic_forecast.forecast(changed, start).collect()}
+    known = [k for k in found if k[1] < cut + dt.timedelta(hours=1)]
+    assert [again[k] for k in known] == pytest.approx([found[k] for k in known])
