@@ -29,6 +29,10 @@ from pyspark.sql import functions as F
 from roadimpact.llm.text import Memo
 
 WORD_MARK = "▁"
+#: Characters of a block whose agenda is a plain list; a longer one gets a heap.
+SHORT = 40
+#: Rank of pairs that no piece joins.
+NEVER = 2 ** 31
 
 
 class PieceEncoder:
@@ -73,6 +77,29 @@ class PieceEncoder:
         return tuple(found)
 
     def merge_block(self, part: str) -> list[int]:
+        """Ids of a block; the agenda of a short one is a plain list, whose first minimum is the next pair."""
+        if len(part) > SHORT:
+            return self.merge_long(part)
+        rank_of, symbols = self.ranks.get, list(part)
+        agenda = [rank_of(part[i:i + 2], NEVER) for i in range(len(part) - 1)]
+        while agenda and (rank := min(agenda)) < NEVER:
+            at = agenda.index(rank)
+            symbols[at] += symbols.pop(at + 1)
+            del agenda[at]
+            if at < len(agenda):
+                agenda[at] = rank_of(symbols[at] + symbols[at + 1], NEVER)
+            if at:
+                agenda[at - 1] = rank_of(symbols[at - 1] + symbols[at], NEVER)
+        return self.ids_of(symbols)
+
+    def ids_of(self, symbols: list[str]) -> list[int]:
+        try:
+            return [self.ids[symbol] for symbol in symbols]
+        except KeyError:
+            return [i for symbol in symbols for i in
+                    ([self.ids[symbol]] if symbol in self.ids else [self.bytes[byte] for byte in symbol.encode()])]
+
+    def merge_long(self, part: str) -> list[int]:
         rank_of, length = self.ranks.get, len(part)
         ends = list(range(1, length + 1))  # end of the symbol that starts here
         before = list(range(-1, length))  # start of the symbol before the one that starts here
@@ -96,14 +123,11 @@ class PieceEncoder:
                 ranks[left] = rank = rank_of(part[left:end], -1)
                 if rank >= 0:
                     heappush(agenda, rank * length + left)
-        found: list[int] = []
-        start = 0
+        symbols, start = [], 0
         while start < length:
-            symbol = part[start:ends[start]]
-            known = self.ids.get(symbol)
-            found += [self.bytes[byte] for byte in symbol.encode()] if known is None else [known]
+            symbols.append(part[start:ends[start]])
             start = ends[start]
-        return found
+        return self.ids_of(symbols)
 
 
 @lru_cache(maxsize=1)
