@@ -2,8 +2,9 @@
 
 Benchmark items are cut into passages, and those dealt to groups.  The TF-IDF
 vectors of a group, with document frequencies from the whole collection, span a
-latent space found by singular value decomposition.  It keeps every dimension of its passages, so none is blurred however many items
-there are.  Windows of each document are projected into each space, and the items
+space found by singular value decomposition.  It keeps every dimension of its
+passages, so none is blurred however many items there are, and closeness in it is
+that of the TF-IDF vectors themselves.  Windows of each document are projected into each space, and the items
 with a passage close by cosine, or with half of a passage's weight in the window,
 are candidates.  Two windows in a row hold any whole passage between them, so a
 verbatim copy always is one.  A candidate counts if the longest common subsequence
