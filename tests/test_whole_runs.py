@@ -1,6 +1,5 @@
 """Whole jobs on small, empty and incomplete tables, and under other time zones."""
 
-import glob
 import os
 import tempfile
 import time
