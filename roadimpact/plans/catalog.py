@@ -1,6 +1,6 @@
 """Every job by name, for command-line runs and tests."""
 
-from roadimpact.plans import crash_jobs, feed_jobs, impact_jobs, model_jobs, panel_jobs, run_jobs, study_jobs
+from roadimpact.plans import crash_jobs, feed_jobs, impact_jobs, model_jobs, panel_jobs, revision_jobs, run_jobs, study_jobs
 from roadimpact.streaming import crashes as crash_streams
 from roadimpact.streaming import feed as feed_streams
 
@@ -47,6 +47,7 @@ JOBS = {
     "traffic_disruptions": impact_jobs.traffic_disruptions,
     "crash_coverage": run_jobs.crash_coverage,
     "impact_run": run_jobs.impact_run,
+    "impact_revisions": revision_jobs.impact_revisions,
     "crash_queue_reach": impact_jobs.crash_queue_reach,
     "crash_net_effect": impact_jobs.crash_net_effect,
     "crash_risk_by_traffic": impact_jobs.crash_risk_by_traffic,

@@ -46,6 +46,16 @@ def stored_pair_events(spark: SparkSession, collisions: DataFrame, pairs: DataFr
     return spark.read.parquet(path)
 
 
+def near_windows(feed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The feed from the first window to the last; the scan can skip files by these limits."""
+    first, last = buckets.agg(F.min("lo"), F.max("hi")).first()
+    if first is None:
+        return feed
+    margin = timedelta(seconds=300)  # readings move to a 5-minute mark at most 150 seconds away
+    # As text: a Python datetime would become an instant of the driver's own time zone.
+    return feed.filter(F.col("ts").between(ntz_literal(str(first - margin)), ntz_literal(str(last + margin))))
+
+
 def window_rows(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None) -> DataFrame:
     """Crash windows over the 5-minute grid built from the raw feed, of all matched pairs or of those given.
 
@@ -57,12 +67,7 @@ def window_rows(spark: SparkSession, data_dir: str, pairs: DataFrame | None = No
         pairs = spatial.match_crashes_to_sensors(t["collisions"], t["sensor_meta"])
     pair_events = stored_pair_events(spark, t["collisions"], pairs)
     buckets = windows.with_buckets(pair_events)
-    first, last = buckets.agg(F.min("lo"), F.max("hi")).first()
-    feed = t["detector_readings"]
-    if first is not None:  # readings move to a 5-minute mark at most 150 seconds away
-        margin = timedelta(seconds=300)
-        # As text: a Python datetime would become an instant of the driver's own time zone.
-        feed = feed.filter(F.col("ts").between(ntz_literal(str(first - margin)), ntz_literal(str(last + margin))))
+    feed = near_windows(t["detector_readings"], buckets)
     grid = readings.five_minute_flow(feed, keep_bucket=True, wanted=buckets.select("sensor_id", "bucket").distinct())
     return windows.crash_window_from_events(pair_events, grid)
 

@@ -73,6 +73,14 @@ MATCHED_PAIRS = T.StructType([
     T.StructField("distance_m", T.DoubleType()),
 ])
 
+IMPACT_REVISIONS = T.StructType([
+    T.StructField("case_id", T.LongType()),
+    T.StructField("sensor_id", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("revision", T.IntegerType()),
+    T.StructField("delta_value", T.DoubleType()),
+])
+
 # Attributes of a crash that the traffic model uses.
 CATEGORICAL_ATTRIBUTES = [
     "weather_1", "road_surface", "road_condition_1", "lighting", "truck_collision",
