@@ -1,6 +1,6 @@
 """Scores texts with a hidden Markov model over words, learned from a training part of the collection.
 
-Frequent words are symbols of the model.  A rarer word is emitted in two steps:
+The 100,000 most frequent words are symbols of the model.  A rarer word is emitted in two steps:
 the state picks the word's class, known from its ending, and the class picks the
 word by its count, with one count more for each word and one for all unseen ones.
 The second step doesn't depend on the state, so the forward recursion needs only
@@ -8,7 +8,9 @@ the frequent words in memory, while the counts of rare words, whose number grows
 with the collection, are joined to the documents in Spark.
 
 Baum-Welch training starts on a bounded sample and then takes its counts from
-every training text, task by task.  Scores come from the scaled forward recursion
+every training text, task by task.  They tell how the states share a word, while
+its frequency stays that of all training texts; a word that was seen a few times
+only is shared more like any other.  Scores come from the scaled forward recursion
 and are exact, however long the text.
 
 Words are looked up once; training and scoring read the stored numbers.
@@ -36,14 +38,16 @@ from roadimpact.session import new_work_dir
 #: Stands for the end of a text among the words; no word holds a line feed.
 END = b"\n"
 STATES = 8
-#: Words with an own emission, words whose counts are sent to all tasks, and classes of the others.
-SYMBOLS, KNOWN, CLASSES = 16_000, 100_000, 256
-#: Texts of the sample that training starts on, its rounds, and the rounds over all training texts.
-SAMPLE_TEXTS, SAMPLE_ROUNDS, ROUNDS = 1000, 15, 3
+#: Words with an own emission, which are sent to all tasks, and classes of the others.
+KNOWN, CLASSES = 100_000, 256
+#: Stretches of text in the sample that training starts on, its rounds, and the rounds over all training texts.
+SAMPLE, SAMPLE_ROUNDS, ROUNDS = 1000, 15, 3
 #: Training cuts texts into stretches of so many tokens; each of them counts.
 STRETCH = 1000
-#: Weight, in tokens, of the plain word frequencies in each state's emissions.
-PRIOR = 50.0
+#: About so many tokens are worked on side by side, which bounds a task's memory.
+PORTION = 500_000
+#: Tokens added to each word's expected counts, shared among the states like all tokens.
+PRIOR = 0.3
 
 
 def word_class(word: bytes) -> int:
@@ -59,11 +63,10 @@ class Numbers(dict):
 
 @dataclass
 class Vocabulary:
-    numbers: Numbers
-    symbols: np.ndarray  # symbol of each number
+    numbers: Numbers  # the model's symbols
     counts: np.ndarray  # count of each number's word, 0 for the classes
-    class_sizes: np.ndarray  # tokens and words of each class and one, over words without own symbol
-    frequencies: np.ndarray  # share of each symbol among all tokens
+    class_sizes: np.ndarray  # tokens and words of each class and one, over words without own number
+    frequencies: np.ndarray  # share of each number among all tokens
     tokens: int
     distinct: int
 
@@ -127,7 +130,9 @@ class Sequences:
 
 
 def maximised(start: np.ndarray, steps: np.ndarray, emissions: np.ndarray, frequencies: np.ndarray) -> Model:
-    emissions = emissions + PRIOR * frequencies[:, None]
+    sizes = emissions.sum(axis=0) + 1
+    shares = emissions + PRIOR * sizes / sizes.sum()
+    emissions = shares * (frequencies / shares.sum(axis=1))[:, None]
     return Model((start + 1) / (start + 1).sum(), (steps + 1) / (steps + 1).sum(axis=1, keepdims=True),
                  emissions / emissions.sum(axis=0))
 
@@ -156,28 +161,19 @@ def word_counts(texts: DataFrame) -> DataFrame:
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """The frequent words, and the sizes of the classes of all others."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = [(bytes(word), n) for word, n in counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()]
-    own = [word for word, _ in top[:SYMBOLS]]
-    if END not in own:
-        own.append(END)
-    symbols = {word: CLASSES + i for i, word in enumerate(own)}
-    count_of = {END: 0} | dict(top)
-    numbers = Numbers((word, i) for i, word in enumerate(count_of))
+    count_of = {END: 0} | {bytes(word): n for word, n in counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()}
     ending = F.crc32(F.expr("if(length(word) > 3, substring(word, -3, 3), word)")) % CLASSES
-    sums = counts.groupBy(ending.alias("class")).agg(F.sum("n"), F.count("*")).collect()
-    sizes, tally = np.ones(CLASSES), np.ones(CLASSES + len(own))
-    for number, n, n_words in sums:
-        sizes[number] += n + n_words
-        tally[number] += n
-    for word in own:
-        n = count_of[word]
-        tally[symbols[word]] += n
+    class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
+    for number, n, n_words in counts.groupBy(ending.alias("class")).agg(F.sum("n"), F.count("*")).collect():
+        class_tokens[number], class_words[number] = n, n_words
+    for word, n in count_of.items():
         if n:
-            sizes[word_class(word)] -= n + 1
-            tally[word_class(word)] -= n
-    own_symbols = [symbols.get(word, word_class(word)) for word in count_of]
-    return Vocabulary(numbers, np.append(own_symbols, np.arange(CLASSES)),
-                      np.append(list(count_of.values()), np.zeros(CLASSES)), sizes, tally / tally.sum(), tokens, distinct)
+            class_tokens[word_class(word)] -= n
+            class_words[word_class(word)] -= 1
+    known = np.array(list(count_of.values()), float)
+    tally = np.append(known, class_tokens) + 1
+    return Vocabulary(Numbers((word, i) for i, word in enumerate(count_of)), np.append(known, np.zeros(CLASSES)),
+                      class_tokens + class_words + 1, tally / tally.sum(), tokens, distinct)
 
 
 def numbers_of(found: list[bytes], numbers: Numbers) -> np.ndarray:
@@ -191,9 +187,21 @@ def number_arrays(column: pa.ListArray) -> list[np.ndarray]:
     return np.split(column.flatten().to_numpy(), ends[:-1])
 
 
-def stretches(texts: list[np.ndarray], vocab: Vocabulary) -> Sequences:
-    sequences = (vocab.symbols[numbers] for numbers in texts)
-    return Sequences([x[i:i + STRETCH] for x in sequences for i in range(0, len(x), STRETCH)])
+def portions(sequences: list[np.ndarray]) -> list[np.ndarray]:
+    """Places of sequences to be worked on side by side, those of like length together."""
+    lengths = np.array([len(x) for x in sequences])
+    order = np.argsort(-lengths, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(np.cumsum(lengths[order]) // PORTION)) + 1)
+
+
+def expected_counts(texts: list[np.ndarray], model: Model) -> np.ndarray:
+    """Expected starts in the first row, then steps, then emissions."""
+    cut = [x[i:i + STRETCH] for x in texts for i in range(0, len(x), STRETCH)]
+    return sum(np.vstack(Sequences([cut[i] for i in places]).counts(model)) for places in portions(cut))
+
+
+def parts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return counts[0], counts[1:1 + STATES], counts[1 + STATES:]
 
 
 def fit(texts: DataFrame, vocab: Vocabulary) -> Model:
@@ -202,36 +210,38 @@ def fit(texts: DataFrame, vocab: Vocabulary) -> Model:
     width = len(vocab.frequencies)
     model = maximised(np.ones(STATES), np.ones((STATES, STATES)) + 8 * np.eye(STATES),
                       100 * vocab.frequencies[:, None] * noise.gamma(1.0, size=(width, STATES)), vocab.frequencies)
-    n_texts = vocab.counts[vocab.numbers[END]]
-    if not n_texts:
+    if not vocab.tokens:
         return model
-    draw = F.pmod(F.xxhash64(texts.columns[0]), F.lit(1_000_000)) < 1_000_000 * SAMPLE_TEXTS / n_texts
-    sample = [np.array(row[0]) for row in texts.where(draw).limit(2 * SAMPLE_TEXTS).collect()]
+    # At least as many stretches as there are, since each text has one end mark and one unfinished stretch at most.
+    n_stretches = vocab.counts[vocab.numbers[END]] + vocab.tokens / STRETCH
+    numbers = texts.columns[0]
+    cut = texts.select(F.explode(F.expr(f"transform(sequence(0, (size({numbers}) - 1) div {STRETCH}), "
+                                        f"i -> slice({numbers}, i * {STRETCH} + 1, {STRETCH}))")).alias("stretch"))
+    draw = F.pmod(F.xxhash64("stretch"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / n_stretches
+    sample = [np.array(row[0]) for row in cut.where(draw).limit(2 * SAMPLE).collect()]
     if sample:
-        sequences = stretches(sample, vocab)
         for _ in range(SAMPLE_ROUNDS):
-            model = maximised(*sequences.counts(model), vocab.frequencies)
+            model = maximised(*parts(expected_counts(sample, model)), vocab.frequencies)
     states = [f"s{k}" for k in range(STATES)]
     for _ in range(ROUNDS):
-        shared = texts.sparkSession.sparkContext.broadcast((model, vocab))
+        shared = texts.sparkSession.sparkContext.broadcast(model)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            model, vocab = shared.value
             sums = None
             for batch in batches:
                 if len(batch):
-                    found = np.vstack(stretches(number_arrays(batch.column(0)), vocab).counts(model))
+                    found = expected_counts(number_arrays(batch.column(0)), shared.value)
                     sums = found if sums is None else sums + found
             if sums is not None:
                 rows = np.flatnonzero(sums.any(axis=1))
-                yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(column) for column in sums[rows].T)],
+                yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(column, pa.float32()) for column in sums[rows].T)],
                                                  names=["row", *states])
 
-        found = (texts.mapInArrow(count, "row long, " + ", ".join(f"{s} double" for s in states))
+        found = (texts.mapInArrow(count, "row long, " + ", ".join(f"{s} float" for s in states))
                  .groupBy("row").agg(*(F.sum(s) for s in states)).toPandas().to_numpy())
         sums = np.zeros((1 + STATES + width, STATES))
         sums[found[:, 0].astype(int)] = found[:, 1:]
-        model = maximised(sums[0], sums[1:1 + STATES], sums[1 + STATES:], vocab.frequencies)
+        model = maximised(*parts(sums), vocab.frequencies)
     return model
 
 
@@ -281,10 +291,12 @@ def score(docs: DataFrame, training: str = "true") -> DataFrame:
         numbers = number_arrays(texts) if len(texts) else []
         if not numbers:
             return pa.StructArray.from_arrays([pa.array([], kind) for kind in [pa.int64()] * 2 + [pa.float64()] * 2], names)
-        likelihoods = Sequences([vocab.symbols[own] for own in numbers]).log_likelihoods(model)
+        likelihoods = np.empty(len(numbers))
+        for places in portions(numbers):
+            likelihoods[places] = Sequences([numbers[i] for i in places]).log_likelihoods(model)
         plain = np.log10(vocab.counts + 1)
-        # What the second step adds for words without own symbol, but for the counts that are joined later.
-        second = np.where(vocab.symbols < CLASSES, plain - np.log10(vocab.class_sizes)[vocab.symbols % CLASSES], 0)
+        # What the second step adds for words without own number, but for the counts that are joined later.
+        second = np.append(np.zeros(len(vocab.numbers)), -np.log10(vocab.class_sizes))
         return pa.StructArray.from_arrays([
             pa.array([len(own) for own in numbers], pa.int64()),
             pa.array([np.count_nonzero(vocab.counts[own]) for own in numbers], pa.int64()),
