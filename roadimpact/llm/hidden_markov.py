@@ -158,10 +158,25 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame) -> DataFrame:
+    """The KNOWN most frequent words, ties by the word.
+
+    Each task sends the driver as many rows as the limit lets through, so words
+    are first cut off by the size of their count, which leaves few more than needed.
+    """
+    size = F.floor(8 * F.log2("n"))
+    least, found = 0, 0
+    for least, n_words in sorted(counts.groupBy(size).count().collect(), reverse=True):
+        found += n_words
+        if found >= KNOWN:
+            break
+    return counts.where(size >= least).orderBy(F.desc("n"), "word").limit(KNOWN)
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """The frequent words, and the sizes of the classes of all others."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    count_of = {END: 0} | {bytes(word): n for word, n in counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()}
+    count_of = {END: 0} | {bytes(word): n for word, n in most_frequent(counts).collect()}
     ending = F.crc32(F.expr("if(length(word) > 3, substring(word, -3, 3), word)")) % CLASSES
     class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
     for number, n, n_words in counts.groupBy(ending.alias("class")).agg(F.sum("n"), F.count("*")).collect():
