@@ -1,6 +1,7 @@
 """Every job by name, for command-line runs and tests."""
 
-from roadimpact.plans import crash_jobs, feed_jobs, impact_jobs, model_jobs, panel_jobs, revision_jobs, run_jobs, study_jobs
+from roadimpact.plans import (crash_jobs, feed_jobs, impact_jobs, model_jobs, panel_jobs, revision_jobs, run_jobs,
+                              study_jobs)
 from roadimpact.streaming import crashes as crash_streams
 from roadimpact.streaming import feed as feed_streams
 
