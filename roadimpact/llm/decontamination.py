@@ -1,15 +1,15 @@
 """Finds benchmark items in training documents, copied or paraphrased.
 
-Benchmark items are cut into passages, and those dealt to groups.  The TF-IDF
-vectors of a group, with document frequencies from the whole collection, span a
-space found by singular value decomposition.  It keeps every dimension of its
-passages, so none is blurred however many items there are, and closeness in it is
-that of the TF-IDF vectors themselves.  Windows of each document are projected into each space, and the items
-with a passage close by cosine, or with half of a passage's weight in the window,
-are candidates.  Two windows in a row hold any whole passage between them, so a
-verbatim copy always is one.  A candidate counts if the longest common subsequence
-of its words and the document's covers most of the item, or a good part of the item
-and of its answer alike.
+Benchmark items are cut into passages.  Their TF-IDF vectors, with document
+frequencies from the whole collection, are reduced to a latent space by randomised
+singular value decomposition: words that go together in passages lie close in it,
+so a window of a document can be near a passage without sharing all its words.
+Windows near a passage by cosine in that space make its item a candidate.  So do
+windows that hold half of a passage's weight word by word, whatever the space has
+kept of it.  Two windows in a row hold any whole passage between them, so a
+verbatim copy always is a candidate.  A candidate counts if the longest common
+subsequence of its words and the document's covers most of the item, or a good part
+of the item and of its answer alike.
 
 An item's answer is what follows its last question mark, or else its last
 sentence.  Null and empty items, documents without text and documents without an
@@ -27,13 +27,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words of a benchmark passage, and of a document's window; windows start every half length.
 PASSAGE, WINDOW = 48, 64
-#: Passages that share a latent space, which has as many dimensions.
-GROUP = 256
+#: Dimensions of the latent space, or half as many as there are passages if that is less.
+RANK = 128
+#: Directions followed beyond the rank while the space is sought, and rounds of that search.
+SPARE, ROUNDS = 16, 4
 #: Items searched for in one pass over the documents, which bounds what is sent to the tasks.
 ITEMS_PER_PASS = 4000
 #: Words in more than this share of documents carry no weight, but for each passage's rarest.
@@ -81,15 +85,16 @@ class Item:
 
 @dataclass
 class Index:
-    """What the tasks need to search for one group of passages."""
+    """What the tasks need to search for the items of one pass."""
 
-    items: list[Item]  # all items of the pass
+    items: list[Item]
     owner: np.ndarray  # item of each passage
     features: dict[bytes, int]
     weights: np.ndarray  # inverse document frequency of each feature
     basis: np.ndarray  # latent coordinates of each feature
     latent: np.ndarray  # unit vector of each passage
     energy: np.ndarray  # squared length of each passage
+    holders: list[np.ndarray]  # passages that hold each feature
 
 
 def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> tuple[Counter, int]:
@@ -112,39 +117,63 @@ def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> tuple[Count
     return frequencies, frequencies.pop(None, 0)
 
 
-def latent_basis(passages: list[list[int]], weights: np.ndarray) -> np.ndarray:
-    """Right singular vectors of a group's vectors, as columns, from the products of its passages with each other."""
-    matrix = np.zeros((len(passages), len(weights)))
-    for row, own in zip(matrix, passages):
-        row[own] = weights[own]
-    squares, vectors = np.linalg.eigh(matrix @ matrix.T)
-    held = squares > 1e-9 * squares[-1]  # the others stand for repeated passages
-    return (matrix.T @ (vectors[:, held] / np.sqrt(squares[held]))).astype(np.float32)
-
-
-def build_indexes(docs: DataFrame, items: list[Item]) -> list[Index]:
-    """An index for each group of passages."""
+def latent_basis(spark: SparkSession, passages: list[list[int]], weights: np.ndarray) -> np.ndarray:
+    """Main right singular vectors of the passages' vectors, as columns.
+
+    Random directions are multiplied by the passages' matrix and its transpose, task
+    by task, until they span the main ones; a small decomposition then parts these.
+    """
+    rank = min(RANK, math.ceil(len(passages) / 2))
+    width = min(rank + SPARE, len(passages), len(weights))
+    table = spark.createDataFrame([(own,) for own in passages], "own array<int>")
+    basis = np.linalg.qr(np.random.default_rng(3).normal(size=(len(weights), width)))[0]
+    for _ in range(ROUNDS):
+        shared = spark.sparkContext.broadcast((weights, basis))
+
+        def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            weights, basis = shared.value
+            sums, met = np.zeros(basis.shape), np.zeros(len(basis), bool)
+            for batch in batches:
+                for own in batch.column(0).to_pylist():
+                    sums[own] += np.outer(weights[own], weights[own] @ basis[own])
+                    met[own] = True
+            rows = np.flatnonzero(met)
+            ends = np.arange(len(rows) + 1, dtype=np.int32) * basis.shape[1]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.ListArray.from_arrays(ends, sums[rows].ravel())],
+                                             names=["feature", "products"])
+
+        total = Summarizer.sum(array_to_vector("products"))
+        found = (table.mapInArrow(multiply, "feature long, products array<double>").groupBy("feature")
+                 .agg(total.alias("total")).select("feature", vector_to_array("total").alias("total")).toArrow())
+        products = np.zeros(basis.shape)
+        products[found["feature"].to_numpy()] = found["total"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        squares, parts = np.linalg.eigh(basis.T @ products)
+        main = basis @ parts[:, ::-1][:, :rank]
+        basis = np.linalg.qr(products)[0]
+    return main.astype(np.float32)
+
+
+def build_index(docs: DataFrame, items: list[Item]) -> Index:
     passages = [(number, item.words[start:start + PASSAGE]) for number, item in enumerate(items)
                 for start in range(0, max(len(item.words) - PASSAGE // 2, 1), PASSAGE)]
     frequencies, n_docs = document_frequencies(docs, {word for item in items for word in item.words})
-    size = math.ceil(len(passages) / math.ceil(len(passages) / GROUP))
-    indexes = []
-    for first in range(0, len(passages), size):
-        group = passages[first:first + size]
-        chosen = set()
-        for _, words in group:
-            by_rarity = sorted(set(words), key=lambda word: (frequencies[word], word))
-            chosen.update(by_rarity[:RAREST])
-            chosen.update(word for word in by_rarity if frequencies[word] <= max(COMMON * n_docs, FEW_DOCUMENTS))
-        features = {word: number for number, word in enumerate(sorted(chosen))}
-        weights = np.array([math.log((1 + n_docs) / (1 + frequencies[word])) + 0.1 for word in features], np.float32)
-        rows = [sorted({features[word] for word in words if word in features}) for _, words in group]
-        basis = latent_basis(rows, weights)
-        latent = np.stack([weights[own] @ basis[own] for own in rows])
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        indexes.append(Index(items, np.array([number for number, _ in group]), features, weights, basis, latent,
-                             np.array([np.square(weights[own]).sum() for own in rows])))
-    return indexes
+    chosen = set()
+    for _, words in passages:
+        by_rarity = sorted(set(words), key=lambda word: (frequencies[word], word))
+        chosen.update(by_rarity[:RAREST])
+        chosen.update(word for word in by_rarity if frequencies[word] <= max(COMMON * n_docs, FEW_DOCUMENTS))
+    features = {word: number for number, word in enumerate(sorted(chosen))}
+    weights = np.array([math.log((1 + n_docs) / (1 + frequencies[word])) + 0.1 for word in features], np.float32)
+    rows = [sorted({features[word] for word in words if word in features}) for _, words in passages]
+    basis = latent_basis(docs.sparkSession, rows, weights)
+    latent = np.stack([weights[own] @ basis[own] for own in rows])
+    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    holders = [[] for _ in features]
+    for number, own in enumerate(rows):
+        for feature in own:
+            holders[feature].append(number)
+    return Index(items, np.array([number for number, _ in passages]), features, weights, basis, latent,
+                 np.array([np.square(weights[own]).sum() for own in rows]), [np.array(own) for own in holders])
 
 
 def candidates(words: list[bytes], index: Index) -> set[tuple[int, int]]:
@@ -159,11 +188,14 @@ def candidates(words: list[bytes], index: Index) -> set[tuple[int, int]]:
     energy = np.append(0, np.cumsum(np.square(weights, dtype=np.float64)))
     energy = energy[high] - energy[low]
     heavy = energy >= WEIGHT ** 2 * index.energy.min()
-    held = HELD * np.sqrt(index.energy)
     found = set()
     for start, first, last, weight in zip(starts[heavy].tolist(), low[heavy], high[heavy], energy[heavy]):
         vector = weights[first:last] @ index.basis[own[first:last]]
-        near = index.latent @ vector >= np.minimum(COSINE * np.linalg.norm(vector), held)
+        near = index.latent @ vector >= COSINE * np.linalg.norm(vector)
+        holders = [index.holders[feature] for feature in own[first:last].tolist()]
+        shared = np.bincount(np.concatenate(holders), np.repeat(np.square(weights[first:last]), list(map(len, holders))),
+                             len(near))
+        near |= shared >= HELD * index.energy
         found.update((int(item), start) for item in index.owner[near & (weight >= WEIGHT ** 2 * index.energy)])
     return found
 
@@ -182,15 +214,14 @@ def covered(words: list[bytes], start: int, item: Item, features: dict[bytes, in
             common_length(answer, near) / len(answer) if answer else 1.0, begin)
 
 
-def leaks_in(text: bytes | None, indexes: list[Index]) -> dict[int, tuple[float, float, int]]:
+def leaks_in(text: bytes | None, index: Index) -> dict[int, tuple[float, float, int]]:
     """The items that a text gives away, with the best shares of item and answer."""
     words, best = plain_words(text), {}
-    for index in indexes:
-        for number, start in candidates(words, index):
-            found = covered(words, start, index.items[number], index.features)
-            share, answer, _ = found
-            if (share >= COPY or min(share, answer) >= PARAPHRASE) and found > best.get(number, (0.0,)):
-                best[number] = found
+    for number, start in candidates(words, index):
+        found = covered(words, start, index.items[number], index.features)
+        share, answer, _ = found
+        if (share >= COPY or min(share, answer) >= PARAPHRASE) and found > best.get(number, (0.0,)):
+            best[number] = found
     return best
 
 
@@ -206,14 +237,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                  for row in sorted(rows, key=lambda row: (row.item_id is None, row.item_id, row.text))
                  if (words := plain_words(bytes(row.text)))]
         if items:
-            shared = docs.sparkSession.sparkContext.broadcast((items, build_indexes(docs, items)))
+            shared = docs.sparkSession.sparkContext.broadcast(build_index(docs, items))
 
             def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-                items, indexes = shared.value
+                index = shared.value
                 for batch in batches:
-                    found = [(doc_id, items[number].item_id, *shares)
+                    found = [(doc_id, index.items[number].item_id, *shares)
                              for doc_id, text in zip(*(column.to_pylist() for column in batch.columns))
-                             for number, shares in leaks_in(text, indexes).items()]
+                             for number, shares in leaks_in(text, index).items()]
                     if found:
                         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
                         yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), kinds)],
