@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadimpact import schemas
-from roadimpact.operators import readings
+from roadimpact.operators import align, impact, readings, windows
 from roadimpact.plans.feed_jobs import readings_store
 from roadimpact.sources import csv as csv_io
 from roadimpact.streaming.feed import FeedPipeline, feed_stream
@@ -96,6 +96,28 @@ def test_stream_with_restart_equals_batch(spark):
     assert as_set(pipe.grid.read()) == want_grid
 
 
+def test_windows_and_deltas_after_a_restart_equal_batch(spark):
+    raw = made_up_feed(spark, n=12_000)
+    # Made-up crashes through all days and midnights; sensor 4 has no readings.
+    crashes = [(n, n % 4 + 1, T(2020, 3, 1, 5) + dt.timedelta(minutes=187 * n)) for n in range(32)]
+    events = spark.createDataFrame(crashes, "case_id long, sensor_id long, event_time timestamp_ntz")
+    root = tempfile.mkdtemp()
+    land = os.path.join(root, "landing")
+    os.makedirs(land)
+    for i, (src, dst) in enumerate(landing_files(spark, raw, os.path.join(root, "staging"), parts=4)):
+        os.link(src, os.path.join(land, os.path.basename(dst)))
+        if i in (1, 3):  # a new pipeline over the same folder each time
+            pipe = FeedPipeline(spark, os.path.join(root, "work"), events, with_deltas=True)
+            pipe.run(feed_stream(spark, land, max_files_per_trigger=1))
+    rows = windows.crash_window_from_events(events, readings.grid_from_curated(readings.curate_readings(raw)))
+    deltas = impact.impact_delta(impact.pair_impact(align.align_on_flag(align.flag_crash_time(rows))))
+    assert as_set(pipe.windows.read().select(rows.columns)) == as_set(rows) != set()
+    got = {(row.case_id, row.sensor_id): row.delta_value for row in pipe.deltas.read().collect()}
+    assert got == pytest.approx({(row.case_id, row.sensor_id): row.delta_value for row in deltas.collect()})
+    near = {(row.case_id, row.sensor_id) for row in rows.collect() if abs(row.Time - row.event_time).total_seconds() <= 150}
+    assert set(got) == near != set()
+
+
 def files_of(store):
     return sum(name.endswith(".parquet") for _, _, names in os.walk(store.log_path()) for name in names)
 
