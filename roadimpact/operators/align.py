@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,33 +12,35 @@ from roadimpact.functions.timecols import epoch_seconds, minute_offset, time_buc
 FLAG_TOLERANCE_S = 150
 
 
-def flag_crash_time(window: DataFrame, tolerance_s: int = FLAG_TOLERANCE_S) -> DataFrame:
+def flag_crash_time(window: DataFrame, tolerance_s: int = FLAG_TOLERANCE_S,
+                    case: Sequence[str] = ("case_id",)) -> DataFrame:
     """Add isCaseTime: 1 on every row of a case at the reading time nearest its crash.
 
     Among a case's rows within ``tolerance_s`` whole seconds of the crash the
     smallest gap wins, then the earlier Time, then the smaller sensor_id; all
     rows of the case at the winning Time are flagged, on every sensor.  The
     window is partitioned by case only, so later per-(case, sensor) steps
-    reuse its partitioning without another shuffle.
+    reuse its partitioning without another shuffle.  ``case`` names the columns
+    that tell cases apart, here and in the steps after this one.
     """
     gap = F.abs(epoch_seconds("Time") - epoch_seconds("event_time"))
     candidate = F.when(gap <= F.lit(tolerance_s), F.struct(gap.alias("gap"), F.col("Time").alias("t"),
                                                            F.col("sensor_id").alias("s")))
-    chosen = F.min(candidate).over(Window.partitionBy("case_id"))
+    chosen = F.min(candidate).over(Window.partitionBy(*case))
     flag = F.coalesce((F.col("Time") == chosen["t"]).cast("int"), F.lit(0))
-    return window.select("Time", "value", "case_id", "sensor_id", flag.alias("isCaseTime"))
+    return window.select("Time", "value", *case, "sensor_id", flag.alias("isCaseTime"))
 
 
-def align_on_flag(flagged: DataFrame) -> DataFrame:
+def align_on_flag(flagged: DataFrame, case: Sequence[str] = ("case_id",)) -> DataFrame:
     """Rows of each (case, sensor) having a flagged row, with event_time = that row's Time.
 
     minute_diff = (Time - event_time) in whole seconds / 60.
     """
     flag_time = F.max(F.when(F.col("isCaseTime") == 1, F.col("Time"))).over(
-        Window.partitionBy("case_id", "sensor_id"))
+        Window.partitionBy(*case, "sensor_id"))
     return (flagged.withColumn("event_time", flag_time)
             .filter(F.col("event_time").isNotNull())
-            .select("Time", "value", "case_id", "sensor_id", "event_time",
+            .select("Time", "value", *case, "sensor_id", "event_time",
                     minute_offset("Time", "event_time").alias("minute_diff")))
 
 

@@ -22,7 +22,7 @@ RECOVERY_TOLERANCE = 0.1
 
 def pair_impact(aligned: DataFrame, pre: tuple[float, float] = PRE_RANGE,
                 post: tuple[float, float] = POST_RANGE,
-                tolerance: float = RECOVERY_TOLERANCE) -> DataFrame:
+                tolerance: float = RECOVERY_TOLERANCE, case: Sequence[str] = ("case_id",)) -> DataFrame:
     """Per (case_id, sensor_id): pre/post row counts and means, and recovery minute.
 
     pre_mean / post_mean average the non-null values with minute_diff in the
@@ -32,11 +32,11 @@ def pair_impact(aligned: DataFrame, pre: tuple[float, float] = PRE_RANGE,
     md, v = F.col("minute_diff"), F.col("value")
     in_pre = md.between(F.lit(pre[0]), F.lit(pre[1]))
     in_post = md.between(F.lit(post[0]), F.lit(post[1]))
-    pair = Window.partitionBy("case_id", "sensor_id")
+    pair = Window.partitionBy(*case, "sensor_id")
     with_pre = aligned.withColumn("pre_mean", F.avg(F.when(in_pre, v)).over(pair))
     pm = F.col("pre_mean")
     recovered = (md > F.lit(0.0)) & (v >= F.lit(1.0 - tolerance) * pm) & (v <= F.lit(1.0 + tolerance) * pm)
-    return (with_pre.groupBy("case_id", "sensor_id")
+    return (with_pre.groupBy(*case, "sensor_id")
             .agg(F.count(F.when(in_pre, F.lit(1))).alias("n_pre"),
                  F.count(F.when(in_post, F.lit(1))).alias("n_post"),
                  F.first("pre_mean").alias("pre_mean"),
@@ -44,10 +44,10 @@ def pair_impact(aligned: DataFrame, pre: tuple[float, float] = PRE_RANGE,
                  F.min(F.when(recovered, md)).alias("ttr_minutes")))
 
 
-def impact_delta(impact: DataFrame) -> DataFrame:
+def impact_delta(impact: DataFrame, case: Sequence[str] = ("case_id",)) -> DataFrame:
     """Pairs with rows before and after: pre_mean, post_mean, delta_value = post - pre."""
     return (impact.filter((F.col("n_pre") > 0) & (F.col("n_post") > 0))
-            .select("case_id", "sensor_id", "pre_mean", "post_mean",
+            .select(*case, "sensor_id", "pre_mean", "post_mean",
                     (F.col("post_mean") - F.col("pre_mean")).alias("delta_value")))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadimpact import schemas
 from roadimpact.functions.numeric import is_finite
-from roadimpact.functions.timecols import five_minute_mark, ntz_literal
+from roadimpact.functions.timecols import five_minute_mark, ntz_literal, time_bucket
 from roadimpact.operators import align, impact, readings, spatial, windows
 from roadimpact.plans import inputs
 from roadimpact.session import new_work_dir
@@ -29,6 +29,8 @@ from roadimpact.sources.tables import read_or_empty
 PAIR = ["case_id", "sensor_id"]
 #: Smaller moves of a delta are rounding, not revisions.
 TOLERANCE = 1e-6
+#: A delta depends on no reading later than this after its crash: the flagged time, and the minutes averaged from it on.
+AFTER_S = align.FLAG_TOLERANCE_S + int(60 * impact.POST_RANGE[1])
 
 
 class ImpactRevisions:
@@ -75,26 +77,38 @@ class ImpactRevisions:
 
 
 def deliveries(feed: DataFrame, pair_events: DataFrame) -> DataFrame:
-    """Crash windows over the raw feed, every delivery of a reading kept; ``value`` holds it whole."""
-    near = inputs.near_windows(feed, windows.with_buckets(pair_events))
-    series = near.select("sensor_id", five_minute_mark("ts").alias("Time"),
-                         F.struct("ts", "flow", "occupancy", "speed", "ingested_at").alias("value"))
-    return windows.crash_window_from_events(pair_events, series)
+    """The readings that deltas depend on, by pair, every delivery kept; ``value`` holds it whole.
+
+    The sensors' time buckets with crashes are stored first.  They are few, so the
+    rest of the feed can be left out before any of it is shuffled.
+    """
+    spark = feed.sparkSession
+    buckets = windows.with_buckets(pair_events, after_s=AFTER_S)
+    path = new_work_dir(spark, "crash-buckets")
+    buckets.select("sensor_id", "bucket").distinct().write.parquet(path)
+    series = (inputs.near_windows(feed, buckets)
+              .select("sensor_id", five_minute_mark("ts").alias("Time"),
+                      F.struct("ts", "flow", "occupancy", "speed", "ingested_at").alias("value"))
+              .withColumn("bucket", time_bucket("Time", readings.FEED_BUCKET_SECONDS))
+              .join(spark.read.parquet(path), ["sensor_id", "bucket"], "left_semi"))
+    return windows.crash_window_from_events(pair_events, series, after_s=AFTER_S)
 
 
 def deltas_by_day(delivered: DataFrame, touched: DataFrame) -> DataFrame:
     """``case_id, sensor_id, day, delta_value`` for each (case_id, day) of ``touched``, from what had arrived by then.
 
-    A case on a day takes the place of the case in the impact steps.  All of
-    them group by it, so one shuffle serves them.
+    A case on a day takes the place of the case in the impact steps.  The
+    readings are shuffled by case once and only then repeated for its days, so
+    what is shuffled doesn't grow with the number of days.
     """
-    rows = (delivered.join(touched, "case_id").filter(F.to_date("value.ingested_at") <= F.col("day"))
-            .select(F.struct("case_id", "day").alias("case_id"), "sensor_id", "event_time", "Time", "value.*")
-            .repartition("case_id"))
-    latest = readings.first_per_key(rows, [*PAIR, "ts"], readings.winner_order()).filter(is_finite("flow"))
-    window = latest.groupBy(*PAIR, "event_time", "Time").agg(F.avg("flow").alias("value"))
-    found = impact.impact_delta(impact.pair_impact(align.align_on_flag(align.flag_crash_time(window))))
-    return found.select("case_id.case_id", "sensor_id", "case_id.day", "delta_value")
+    case = ["case_id", "day"]
+    rows = (delivered.select(*PAIR, "event_time", "Time", "value.*").repartition("case_id")
+            .join(touched, "case_id").filter(F.to_date("ingested_at") <= F.col("day")))
+    latest = readings.first_per_key(rows, [*case, "sensor_id", "ts"], readings.winner_order()).filter(is_finite("flow"))
+    window = latest.groupBy(*case, "sensor_id", "event_time", "Time").agg(F.avg("flow").alias("value"))
+    aligned = align.align_on_flag(align.flag_crash_time(window, case=case), case)
+    return (impact.impact_delta(impact.pair_impact(aligned, case=case), case)
+            .select(*PAIR, "day", "delta_value"))
 
 
 def revised(states: DataFrame) -> DataFrame:

@@ -67,3 +67,16 @@ def test_each_day_equals_the_plain_job_on_the_feed_so_far(spark, sf_small):
         for r in sorted((r for r in log if r.day <= last), key=lambda r: r.revision):
             state[r.case_id, r.sensor_id] = r.delta_value
         assert {pair: delta for pair, delta in state.items() if delta is not None} == pytest.approx(expected, abs=1e-5)
+
+
+def test_readings_are_shuffled_before_they_are_repeated_by_day(spark, history):
+    feed, pairs = history
+    delivered = revision_jobs.deliveries(feed, pairs)
+    assert delivered.count() == 7  # not the one ten hours after the crash
+    late = feed.withColumn("ts", F.expr("ts + INTERVAL 50 MINUTES")).where("flow = 48")
+    assert revision_jobs.deliveries(late, pairs).count() == 0
+    touched = delivered.select("case_id", F.to_date("value.ingested_at").alias("day")).distinct()
+    found = revision_jobs.deltas_by_day(delivered, inputs.stored(spark, touched))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = [line.split("Exchange ")[1] for line in plan.splitlines() if "Exchange hashpartitioning(case_id" in line]
+    assert dealt and not any("day#" in by for by in dealt)
