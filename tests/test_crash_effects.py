@@ -200,3 +200,17 @@ def test_traffic_forecast_looks_at_nothing_later_than_an_hour_before(spark):
     again = {(r.sensor_id, r.Time): r.prediction for r in traffic_forecast.forecast(changed, start).collect()}
     known = [k for k in found if k[1] < cut + dt.timedelta(hours=1)]
     assert [again[k] for k in known] == pytest.approx([found[k] for k in known])
+
+
+def test_forecast_inputs_take_one_shuffle_by_sensor(spark):
+    days = [T(2020, 3, 2) + dt.timedelta(days=k) for k in range(7)]  # Monday to Sunday
+    rows = [(1, day + dt.timedelta(hours=h), 10.0 * k + h) for k, day in enumerate(days) for h in (7, 8)]
+    rows += [(2, days[6] + dt.timedelta(hours=h), 50.0) for h in (8, 10)]
+    found = traffic_forecast.with_inputs(spark.createDataFrame(rows, GRID), days[6].date())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(sensor_id") == 1
+    by_key = {(r.sensor_id, r.Time): (r.usual, r.off) for r in found.collect()}
+    assert by_key[1, days[0].replace(hour=8)] == (28.0, -20.0)  # a working day, and the hour before it
+    assert by_key[1, days[6].replace(hour=8)] == (58.0, 10.0)  # Saturday's value is usual at weekends
+    assert by_key[2, days[6].replace(hour=8)] == (33.0, 0.0)  # unknown sensor: the clock time's mean
+    assert by_key[2, days[6].replace(hour=10)] == (32.5, 0.0)  # unknown clock time: the mean of all
