@@ -12,11 +12,14 @@ idempotent, so
   partition with the same rows and changes nothing,
 * late batches simply win where their rows are later.
 
-Batches are range partitioned on (batch, time column) before the write, so a
-small batch is one file while a batch holding a large share of the rows is
-split over several writers; each file is sorted by the time column, so
-Parquet row-group statistics let a reader interested in some days skip the
-rest of the log.
+Batches are range partitioned on (batch, key), the time column first where it
+is part of the key.  That one shuffle brings the rows of a key together and also
+lays out the files: a small batch is one file while a batch holding a large
+share of the rows is split over several writers, and Parquet row-group
+statistics let a reader interested in some days skip the rest of the log.
+
+A log that holds a single batch, as after a compaction, is the table already, so
+it is read without a shuffle.
 
 A log of many batches holds many files and rows that later ones replaced, so
 ``compact`` writes the current rows to a log of their own and then switches to
@@ -30,6 +33,7 @@ their folders when none does.  Merges and compactions must take turns.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,7 +51,8 @@ class KeyedLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.keys = keys
+        # The time column first, so that files hold ranges of it.
+        self.keys = sorted(keys, key=lambda name: name != day_of)
         self.order = order
         self.day_of = day_of
         self.columns = [f.name for f in schema.fields]
@@ -64,27 +69,40 @@ class KeyedLog:
     def _reduce(self, df: DataFrame, extra: list[str]) -> DataFrame:
         others = [c for c in self.columns if c not in self.keys]
         order = self.order() + [F.col(c).desc_nulls_last() for c in others]
-        rank = F.row_number().over(Window.partitionBy(*self.keys, *extra).orderBy(*order))
+        rank = F.row_number().over(Window.partitionBy(*extra, *self.keys).orderBy(*order))
         return (df.withColumn("_rank", rank).filter(F.col("_rank") == 1)
                 .select(*self.keys, *extra, *others))
 
     def merge(self, batch: DataFrame, batch_key: str) -> None:
         """Merge one batch; re-merging the same batch under the same key changes nothing."""
-        self.merge_batches(batch.withColumn("_batch", F.lit(batch_key)), "_batch")
+        self._write(batch, batch_key, self.log_path())
 
     def merge_batches(self, rows: DataFrame, batch_col: str) -> None:
         """Merge several batches at once, ``batch_col`` naming each row's batch."""
-        self._write(rows, batch_col, self.log_path())
+        self._write(rows, F.col(batch_col), self.log_path())
 
-    def _write(self, rows: DataFrame, batch_col: str, path: str) -> None:
-        reduced = self._reduce(rows.select(*self.columns, F.col(batch_col).cast("string").alias("batch")),
-                               ["batch"])
-        (reduced.repartitionByRange("batch", self.day_of).sortWithinPartitions("batch", self.day_of)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _write(self, rows: DataFrame, batch: str | Column, path: str) -> None:
+        (self.arranged(rows, batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(path))
 
+    def arranged(self, rows: DataFrame, batch: str | Column) -> DataFrame:
+        """The winning rows in the order in which they are written; ``batch`` names their one batch or each row's."""
+        if isinstance(batch, str):
+            ranged = rows.select(*self.columns).repartitionByRange(*self.keys)
+            reduced = self._reduce(ranged, []).withColumn("batch", F.lit(batch))
+        else:
+            ranged = rows.select(*self.columns, batch.cast("string").alias("batch")).repartitionByRange("batch", *self.keys)
+            reduced = self._reduce(ranged, ["batch"])
+        return reduced.sortWithinPartitions("batch", self.day_of)
+
     def log(self, days: list[str] | None = None) -> DataFrame:
-        df = read_or_empty(self.spark, self.log_path(), StructType([*self.schema, StructField("batch", StringType())]))
+        """All rows of the merged batches (optionally of some days)."""
+        return self._of_days(self._stored(), days)
+
+    def _stored(self) -> DataFrame:
+        return read_or_empty(self.spark, self.log_path(), StructType([*self.schema, StructField("batch", StringType())]))
+
+    def _of_days(self, df: DataFrame, days: list[str] | None) -> DataFrame:
         if days is not None:
             if not days:
                 return df.filter(F.lit(False)).select(*self.columns)
@@ -92,16 +110,19 @@ class KeyedLog:
             t = F.col(self.day_of)
             first, last = (F.to_timestamp_ntz(F.lit(f"{d} 00:00:00")) for d in (min(days), max(days)))
             df = df.filter((t >= first) & (t < F.timestamp_add("DAY", F.lit(1), last))
-                           & F.date_format(t, "yyyy-MM-dd").isin(list(days)))
+                           & F.to_date(t).isin([date.fromisoformat(d) for d in days]))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def current(self, days: list[str] | None = None) -> DataFrame:
         """One row per key: the winning row over all merged batches (optionally of some days)."""
-        return self._reduce(self.log(days), []).select(*self.columns)
+        stored = self._stored()
+        rows = self._of_days(stored, days)
+        batches = {file.rsplit("/", 2)[-2] for file in stored.inputFiles()}
+        return rows if len(batches) == 1 else self._reduce(rows, []).select(*self.columns)
 
     def compact(self) -> None:
         """Store the current rows alone, in files whose number follows from their size, and switch to them."""
         version = self.version() + 1
-        self._write(self.current().withColumn("_batch", F.lit(COMPACTED)), "_batch", self.log_path(version))
+        self._write(self.current(), COMPACTED, self.log_path(version))
         self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").parquet(
             f"{self.path}/versions")

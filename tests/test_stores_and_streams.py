@@ -160,3 +160,26 @@ def test_a_stopped_compaction_loses_nothing(spark, monkeypatch, stop_at):
     assert as_set(again.current()) == as_set(readings.curate_readings(raw))
     again.compact()
     assert as_set(again.log()) == as_set(readings.curate_readings(raw))
+
+
+def shuffles(df):
+    """The shuffles in a query's plan, each with what it deals rows by."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.split("Exchange ")[1] for line in plan.splitlines() if "Exchange " in line]
+
+
+def test_a_log_of_one_batch_is_read_without_a_shuffle(spark):
+    raw = made_up_feed(spark, n=500)
+    store = readings_store(spark, tempfile.mkdtemp() + "/log")
+    store.merge(raw, "a")
+    assert shuffles(store.current()) == [] and as_set(store.current()) == as_set(readings.curate_readings(raw))
+    store.merge(raw.limit(5), "b")
+    assert shuffles(store.current()) and as_set(store.current()) == as_set(readings.curate_readings(raw))
+
+
+def test_a_merge_shuffles_its_rows_once_into_ranges_of_time(spark):
+    raw = made_up_feed(spark, n=500)
+    store = readings_store(spark, tempfile.mkdtemp() + "/log")
+    one, = shuffles(store.arranged(raw, "a"))
+    several, = shuffles(store.arranged(raw, F.to_date("ingested_at")))
+    assert one.startswith("rangepartitioning(ts#") and several.startswith("rangepartitioning(batch#")
