@@ -30,7 +30,7 @@ from roadimpact.plans.feed_jobs import readings_store
 from roadimpact.plans.inputs import load
 from roadimpact.session import new_work_dir, prepare
 from roadimpact.sources import tables
-from roadimpact.streaming.daytable import DayTable, day_text
+from roadimpact.streaming.daytable import DayTable, on_days
 
 GRID_SCHEMA = T.StructType([
     T.StructField("sensor_id", T.LongType()), T.StructField("Time", T.TimestampNTZType()),
@@ -89,7 +89,7 @@ class FeedPipeline:
         self.store.merge(batch, f"{batch_id:012d}")
         if (batch_id + 1) % self.compact_every == 0:
             self.store.compact()
-        days = [r["d"] for r in batch.select(day_text(five_minute_mark("ts")).alias("d")).distinct().collect()]
+        days = [r["d"].isoformat() for r in batch.select(F.to_date(five_minute_mark("ts")).alias("d")).distinct().collect()]
         if not days:
             return
         curated = self.store.current(_shift(days, range(-1, 1)))
@@ -103,7 +103,7 @@ class FeedPipeline:
             return
         event_days = _shift(days, range(-1, 2))
         rows = (self.windows.read(_shift(event_days, range(-1, 2)))
-                .filter(day_text(F.col("event_time")).isin(event_days)))
+                .filter(on_days("event_time", event_days)))
         event_times = rows.select("case_id", "event_time").distinct()
         delta = impact.impact_delta(impact.pair_impact(align.align_on_flag(align.flag_crash_time(rows))))
         self.deltas.replace_days(delta.join(event_times, "case_id"), event_days)

@@ -13,7 +13,8 @@ from roadimpact import schemas
 from roadimpact.operators import align, impact, readings, windows
 from roadimpact.plans.feed_jobs import readings_store
 from roadimpact.sources import csv as csv_io
-from roadimpact.streaming.feed import FeedPipeline, feed_stream
+from roadimpact.streaming.daytable import DayTable
+from roadimpact.streaming.feed import GRID_SCHEMA, FeedPipeline, feed_stream
 
 T = dt.datetime
 
@@ -183,3 +184,15 @@ def test_a_merge_shuffles_its_rows_once_into_ranges_of_time(spark):
     one, = shuffles(store.arranged(raw, "a"))
     several, = shuffles(store.arranged(raw, F.to_date("ingested_at")))
     assert one.startswith("rangepartitioning(ts#") and several.startswith("rangepartitioning(batch#")
+
+
+def test_replaced_days_are_dealt_by_time_and_emptied_where_no_row_is_left(spark):
+    table = DayTable(spark, tempfile.mkdtemp() + "/grid", GRID_SCHEMA, "Time")
+    rows = [(1, T(2020, 3, d, h), 5.0, 1) for d in (1, 2) for h in (0, 23)]
+    grid = spark.createDataFrame(rows, GRID_SCHEMA)
+    days = ["2020-03-01", "2020-03-02"]
+    by, = shuffles(table.arranged(grid, days))
+    assert by.startswith("rangepartitioning(Time#")
+    table.replace_days(grid, days)
+    table.replace_days(grid.where("Time >= '2020-03-02'"), days[:1])
+    assert as_set(table.read()) == set(rows[2:])
