@@ -104,7 +104,7 @@ class FeedPipeline:
         event_days = _shift(days, range(-1, 2))
         rows = (self.windows.read(_shift(event_days, range(-1, 2)))
                 .filter(on_days("event_time", event_days)))
-        event_times = rows.select("case_id", "event_time").distinct()
+        event_times = pair_events.select("case_id", "event_time").distinct()
         delta = impact.impact_delta(impact.pair_impact(align.align_on_flag(align.flag_crash_time(rows))))
         self.deltas.replace_days(delta.join(event_times, "case_id"), event_days)
 
