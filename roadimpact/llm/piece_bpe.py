@@ -6,7 +6,8 @@ leftmost first; taking a pair from it joins the two and proposes the new symbol'
 pairs with its neighbours.  Characters that no piece holds become byte tokens.
 
 Where no piece goes on after a word with the next blank, as is usual, words can't
-influence each other.  Each is then merged once and remembered.
+influence each other.  Nor can a word and the signs around it, where no piece holds
+both.  Each is then merged once and remembered, however it is combined.
 
 The ``sentencepiece`` library normalises and decodes.  It also encodes each text
 once more: ``agrees`` tells whether it gives the same ids.  A null or empty text
@@ -17,10 +18,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,8 +31,12 @@ from pyspark.sql import functions as F
 from roadimpact.llm.text import Memo
 
 WORD_MARK = "▁"
-#: Characters of a block whose agenda is a plain list; a longer one gets a heap.
+#: Characters of a part whose agenda is a plain list; a longer one gets a heap.
 SHORT = 40
+#: Parts of texts that a worker remembers, at some 200 bytes each.
+REMEMBERED = 1_000_000
+#: Groups of characters that texts are cut between; all smaller groups count as one.
+GROUPS = 8
 #: Rank of pairs that no piece joins.
 NEVER = 2 ** 31
 
@@ -53,43 +59,55 @@ class PieceEncoder:
         self.ranks = {piece: places[score] for piece, score in scores.items()}
         self.pairs = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.digits = [str(i) for i in ids]
-        # Characters that no piece joins to others stand alone, and words end before the next mark.
-        joined = re.escape("".join(sorted(set("".join(self.pairs)) - {WORD_MARK})))
-        crossing = any(pair[0] != WORD_MARK and pair[1] == WORD_MARK for pair in self.pairs)
-        self.parts = re.compile(r"(?s).+" if crossing else f"(?s){WORD_MARK}*[{joined}]+|{WORD_MARK}+|.")
-        self.seen, self.blocks = Memo(self.merge), Memo(self.merge_block)
+        self.parts = self.parts_pattern()
+        self.seen = Memo(self.merge, limit=REMEMBERED)
+
+    def parts_pattern(self) -> re.Pattern:
+        """Finds the parts of a text that no piece reaches across."""
+        if any(pair[0] != WORD_MARK and pair[1] == WORD_MARK for pair in self.pairs):
+            return re.compile(r"(?s).+")  # pieces go on into the next word
+        groups: list[set[str]] = []  # of characters that are neighbours in some piece, directly or through others
+        for pair in self.pairs:
+            joined = [group for group in groups if not group.isdisjoint(pair)]
+            groups = [group for group in groups if group.isdisjoint(pair)]
+            groups.append(set(pair).difference(WORD_MARK).union(*joined))
+        groups = sorted(filter(None, groups), key=len, reverse=True)
+        groups[GROUPS:] = filter(None, [set().union(*groups[GROUPS:])])
+        runs = "".join(f"{WORD_MARK}*[{re.escape(''.join(sorted(group)))}]+|" for group in groups)
+        return re.compile(f"(?s){runs}{WORD_MARK}+|.")
 
     def encode(self, text: str | None) -> list[int]:
         if not text:
             return []
         self.seen.trim()
-        self.blocks.trim()
         parts = self.parts.findall(self.library.normalize(text))
-        return list(chain.from_iterable(map(self.seen.__getitem__, parts)))
+        return array("i", b"".join(map(self.seen.__getitem__, parts))).tolist()
 
-    def merge(self, part: str) -> tuple[int, ...]:
-        """Ids of one part of a text, cut further between characters that are neighbours in no piece."""
-        pairs, start, found = self.pairs, 0, []
+    def merge(self, part: str) -> bytes:
+        """Ids of one part of a text, as 32-bit numbers; a long part is cut between neighbours in no piece."""
+        if len(part) <= SHORT:
+            return array("i", self.merge_short(part)).tobytes()
+        pairs, start, blocks = self.pairs, 0, []
         for end in range(1, len(part) + 1):
             if part[end - 1:end + 1] not in pairs:  # so is the last character alone
-                found += self.blocks[part[start:end]]
+                blocks.append(part[start:end])
                 start = end
-        return tuple(found)
+        if len(blocks) == 1:
+            return array("i", self.merge_long(part)).tobytes()
+        return b"".join([self.seen[block] for block in blocks])
 
-    def merge_block(self, part: str) -> list[int]:
-        """Ids of a block; the agenda of a short one is a plain list, whose first minimum is the next pair."""
-        if len(part) > SHORT:
-            return self.merge_long(part)
+    def merge_short(self, part: str) -> list[int]:
+        """The agenda is a plain list of the ranks of all pairs; its first minimum is the next pair."""
         rank_of, symbols = self.ranks.get, list(part)
-        agenda = [rank_of(part[i:i + 2], NEVER) for i in range(len(part) - 1)]
+        agenda = [rank_of(left + right, NEVER) for left, right in pairwise(part)]
         while agenda and (rank := min(agenda)) < NEVER:
             at = agenda.index(rank)
-            symbols[at] += symbols.pop(at + 1)
+            symbols[at] = joined = symbols[at] + symbols.pop(at + 1)
             del agenda[at]
             if at < len(agenda):
-                agenda[at] = rank_of(symbols[at] + symbols[at + 1], NEVER)
+                agenda[at] = rank_of(joined + symbols[at + 1], NEVER)
             if at:
-                agenda[at - 1] = rank_of(symbols[at - 1] + symbols[at], NEVER)
+                agenda[at - 1] = rank_of(symbols[at - 1] + joined, NEVER)
         return self.ids_of(symbols)
 
     def ids_of(self, symbols: list[str]) -> list[int]:

@@ -137,3 +137,11 @@ def test_random_signs_equal_the_library():
     for length in rng.integers(1, 30, 3000):
         text = "".join(signs[i] for i in rng.integers(0, len(signs), length))
         assert encoder.encode(text) == encoder.library.encode(text)
+
+
+def test_words_are_merged_once_whatever_signs_follow():
+    encoder = piece_bpe.PieceEncoder(tokenizer_file("piece_bpe_32k.model"))
+    words, signs = ["onthe", "ranedly", "shation", "über"], [",", ".", "!?", ")", ""]
+    text = " ".join(word + sign for word in words for sign in signs)
+    assert encoder.encode(text) == encoder.library.encode(text)
+    assert set(encoder.seen) == {"▁" + word for word in words} | set(signs) - {""}
